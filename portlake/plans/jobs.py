@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portlake.operators import analytics, quality, sketches
 from portlake.operators import facts as fact_ops
 from portlake.plans import reports
 from portlake.plans.lake import lake_for, landed_table
@@ -141,3 +142,106 @@ def monthly_locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_locality_report_literal_uf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly locality report with the original test: Ceará only where ``uf`` is ``CE``."""
     return reports.monthly_locality_report(build_berthing_fact(spark, tables_dir), state_cols=("uf",))
+
+
+# -- data quality ------------------------------------------------------------------------------
+
+def _raws(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {f.name: raw_feed(spark, tables_dir, f) for f in (BERTHINGS, BERTHING_TIMES, CARGO, CONTAINER_ITEMS)}
+
+
+def invalid_values_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every present feed value that fails its parsing rule."""
+    return quality.invalid_values_quarantine(_raws(spark, tables_dir))
+
+
+def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows occurring more than once in each feed, with their copy counts."""
+    return quality.feed_duplicates(_raws(spark, tables_dir))
+
+
+def conflicting_berthing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Berthing keys republished with different content."""
+    return quality.conflicting_berthing_versions(raw_feed(spark, tables_dir, BERTHINGS))
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows whose reference points nowhere."""
+    r = _raws(spark, tables_dir)
+    return quality.orphan_references(r["atracacao"], r["tempos_atracacao"], r["carga"], r["carga_conteinerizada"])
+
+
+def year_mismatch_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Berthings reported in a file of another year than their operation start."""
+    return quality.year_mismatch_berthings(raw_feed(spark, tables_dir, BERTHINGS))
+
+
+def cargo_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why cargo-fact rows lack an operation period, with row counts."""
+    return quality.cargo_period_gaps(
+        cargo(spark, tables_dir), raw_feed(spark, tables_dir, BERTHINGS),
+        build_berthing_fact(spark, tables_dir), container_items(spark, tables_dir))
+
+
+# -- analytics ---------------------------------------------------------------------------------
+
+def cargo_tonnage_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cargo count, gross tonnage and TEU per port, month and direction."""
+    return analytics.cargo_tonnage_by_port_month(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))
+
+
+def net_weight_by_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net tonnage and rows per effective commodity and operation year."""
+    return analytics.net_weight_by_commodity_year(build_cargo_fact(spark, tables_dir))
+
+
+def top_commodities_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five heaviest effective commodities per port and operation year."""
+    return analytics.top_commodities_by_port(build_cargo_fact(spark, tables_dir))
+
+
+def container_item_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Container cargo keys per number of item rows."""
+    return analytics.container_item_fanout(cargo(spark, tables_dir), container_items(spark, tables_dir))
+
+
+def containerised_without_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Container cargo keys without item rows."""
+    return analytics.containerised_without_items(cargo(spark, tables_dir), container_items(spark, tables_dir))
+
+
+def berthings_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Berthings and mean durations per port and operation month."""
+    return analytics.berthings_by_port_month(build_berthing_fact(spark, tables_dir))
+
+
+def berth_hours_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours berthed per berth and operation month."""
+    return analytics.berth_hours_by_month(build_berthing_fact(spark, tables_dir))
+
+
+def vessel_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, ports and berthed hours per vessel and year."""
+    return analytics.vessel_call_summary(build_berthing_fact(spark, tables_dir))
+
+
+def vessel_port_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's calls in order with the previous port and hours since leaving it."""
+    return analytics.vessel_port_sequence(build_berthing_fact(spark, tables_dir))
+
+
+# -- approximate summaries ---------------------------------------------------------------------
+
+def approx_wait_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of wait to berth per report locality and month."""
+    return sketches.approx_wait_quantiles(build_berthing_fact(spark, tables_dir))
+
+
+def approx_distinct_vessels_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct vessels per port and year."""
+    return sketches.approx_distinct_vessels_by_port(build_berthing_fact(spark, tables_dir))
+
+
+def approx_top_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commodity codes on at least one percent of cargo rows."""
+    return sketches.approx_top_commodities(raw_feed(spark, tables_dir, CARGO))

@@ -98,3 +98,20 @@ def quarantine(raw: DataFrame, feed: Feed) -> DataFrame:
 def write_quarantine(raw: DataFrame, feed: Feed, path: str) -> None:
     """Replace the quarantine of one feed at ``path``."""
     quarantine(raw, feed).write.mode("overwrite").parquet(path)
+
+
+def _typed_feed_sql(feed: Feed) -> str:
+    from portlake.functions.parsing import INSTANT_RULE_SQL, KEY_RULE_SQL, NUMBER_RULE_SQL, rule_sql
+
+    rules = {"instant": INSTANT_RULE_SQL, "number": NUMBER_RULE_SQL, "ref": KEY_RULE_SQL}
+    names = [feed.columns[0].name, "arquivo"] + [c.name for c in feed.columns[1:]]
+    kinds = {c.name: c.kind for c in feed.columns}
+    cols = [f"{rule_sql(rules[kinds[n]], n)} AS {n}" if kinds.get(n) in rules else n for n in names]
+    return f"SELECT {', '.join(cols)} FROM {feed.name}"
+
+
+# Reference forms of the typed scans in SQL (DuckDB dialect) over the landed tables.
+SCAN_BERTHINGS_SQL = _typed_feed_sql(BERTHINGS)
+SCAN_BERTHING_TIMES_SQL = _typed_feed_sql(BERTHING_TIMES)
+SCAN_CARGO_SQL = _typed_feed_sql(CARGO)
+SCAN_CONTAINER_ITEMS_SQL = _typed_feed_sql(CONTAINER_ITEMS)
