@@ -264,3 +264,36 @@ FROM f WHERE ano IS NULL GROUP BY 1
 
 
 CARGO_PERIOD_GAPS_SQL = _period_gaps_sql()
+
+
+def feed_header_check(members: DataFrame) -> DataFrame:
+    """Header of every expanded feed member against the expected raw headers.
+
+    ``members`` is an archive listing with member statuses and header lines (see
+    :func:`portlake.sources.archives.archive_members`). Per feed member: the expected headers it
+    lacks (expected order), the headers not expected (file order), and whether the expected
+    headers present appear out of order.
+    """
+    feeds = (BERTHINGS, BERTHING_TIMES, CARGO, CONTAINER_ITEMS)
+    member = F.col("member")
+    feed_name = F.lit(None).cast("string")
+    expected = F.lit(None).cast("array<string>")
+    for f in reversed(feeds):
+        hit = member.rlike(f.file_regex())
+        feed_name = F.when(hit, F.lit(f.name)).otherwise(feed_name)
+        expected = F.when(hit, F.array(*[F.lit(h) for h in f.headers])).otherwise(expected)
+    rows = members.where(F.col("status") == "ok").select(
+        "path", "member", feed_name.alias("feed"), expected.alias("__expected"),
+        F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("__header"),
+    ).where(F.col("feed").isNotNull())
+    exp, head = F.col("__expected"), F.col("__header")
+    present_in_file_order = F.filter(head, lambda h: F.array_contains(exp, h))
+    present_in_expected_order = F.filter(exp, lambda e: F.array_contains(head, e))
+    return rows.select(
+        "path",
+        "member",
+        "feed",
+        F.filter(exp, lambda e: ~F.array_contains(head, e)).alias("missing"),
+        F.filter(head, lambda h: ~F.array_contains(exp, h)).alias("extra"),
+        (present_in_file_order != present_in_expected_order).alias("reordered"),
+    )

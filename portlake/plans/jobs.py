@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portlake.operators import analytics, quality, sketches
 from portlake.operators import facts as fact_ops
-from portlake.plans import reports
+from portlake.plans import pipelines, reports
 from portlake.plans.lake import lake_for, landed_table
 from portlake.plans.sinks import scan_parquet, scan_parquet_partitioned, sink_parquet, sink_parquet_partitioned
 from portlake.schemas import (
@@ -25,7 +25,7 @@ from portlake.schemas import (
     berthing_fact_schema,
     cargo_fact_schema,
 )
-from portlake.sources import tables
+from portlake.sources import archives, pages, tables
 
 
 # -- typed feeds -------------------------------------------------------------------------------
@@ -245,3 +245,66 @@ def approx_distinct_vessels_by_port(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commodity codes on at least one percent of cargo rows."""
     return sketches.approx_top_commodities(raw_feed(spark, tables_dir, CARGO))
+
+
+# -- archives, pages and end-to-end runs -------------------------------------------------------
+
+def archive_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed binary-file listing of archives (``path``, ``modification_time``, ``length``, ``content``)."""
+    return spark.read.parquet(landed_table(tables_dir, "arquivos_zip"))
+
+
+def jdbc_target(spark: SparkSession) -> pipelines.JdbcTarget | None:
+    """The database the facts are loaded into, from ``portlake.jdbc.url`` (and ``.user``,
+    ``.password``, ``.driver``) in the session configuration; none when unset."""
+    url = spark.conf.get("portlake.jdbc.url", None)
+    if not url:
+        return None
+    props = {}
+    for key in ("user", "password", "driver"):
+        value = spark.conf.get(f"portlake.jdbc.{key}", None)
+        if value:
+            props[key] = value
+    return pipelines.JdbcTarget(url, props)
+
+
+def download_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-year archive links on the fetched download pages, with the file name each saves as."""
+    return pages.download_links(spark.read.parquet(landed_table(tables_dir, "paginas_download")))
+
+
+def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expand accepted archives into the raw zone; status of every ``.zip`` file and member."""
+    lake = lake_for(spark, tables_dir, "archives")
+    return archives.member_status(pipelines.expand_archives(spark, archive_listing(spark, tables_dir), lake))
+
+
+def feed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header line of every expanded feed member against the expected raw headers."""
+    lake = lake_for(spark, tables_dir, "archives")
+    return quality.feed_header_check(pipelines.expand_archives(spark, archive_listing(spark, tables_dir), lake))
+
+
+def berthing_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives to the stored berthing fact and its database copy."""
+    lake = lake_for(spark, tables_dir, "etl")
+    return pipelines.run_berthing(spark, archive_listing(spark, tables_dir), lake, jdbc_target(spark))
+
+
+def cargo_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives to the stored cargo fact, joined to the stored berthing fact."""
+    lake = lake_for(spark, tables_dir, "etl")
+    return pipelines.run_cargo(spark, archive_listing(spark, tables_dir), lake, jdbc_target(spark))
+
+
+def full_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both facts from one expansion of the archives; rows written per fact."""
+    lake = lake_for(spark, tables_dir, "etl-full")
+    return pipelines.run_full(spark, archive_listing(spark, tables_dir), lake, jdbc_target(spark))
+
+
+def refresh_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both facts from the landed tables and replace every stored copy; rows per fact."""
+    return pipelines.refresh_facts(
+        spark, berthings(spark, tables_dir), berthing_times(spark, tables_dir), cargo(spark, tables_dir),
+        container_items(spark, tables_dir), lake_for(spark, tables_dir, "refresh"), jdbc_target(spark))
