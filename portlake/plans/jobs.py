@@ -26,6 +26,7 @@ from portlake.schemas import (
     cargo_fact_schema,
 )
 from portlake.sources import archives, pages, tables
+from portlake.streaming import facts as streaming
 
 
 # -- typed feeds -------------------------------------------------------------------------------
@@ -308,3 +309,35 @@ def refresh_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.refresh_facts(
         spark, berthings(spark, tables_dir), berthing_times(spark, tables_dir), cargo(spark, tables_dir),
         container_items(spark, tables_dir), lake_for(spark, tables_dir, "refresh"), jdbc_target(spark))
+
+
+# -- streams -----------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
+    lake = lake_for(spark, tables_dir, "streams")
+    return lake.stream(f"{name}/state"), lake.stream(f"{name}/sink"), lake.stream(f"{name}/checkpoint")
+
+
+def stream_berthing_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed berthing and times rows into the berthing fact; the sink's rows."""
+    state, sink, checkpoint = _stream_paths(spark, tables_dir, "berthing_fact")
+    streaming.berthing_fact_stream(state, sink).run(
+        spark, landed_table(tables_dir, BERTHINGS.name), landed_table(tables_dir, BERTHING_TIMES.name), checkpoint)
+    return streaming.read_berthing_fact_sink(spark, sink)
+
+
+def stream_cargo_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed cargo and item rows into the cargo fact; the sink's rows."""
+    state, sink, checkpoint = _stream_paths(spark, tables_dir, "cargo_fact")
+    streaming.cargo_fact_stream(build_berthing_fact(spark, tables_dir), state, sink).run(
+        spark, landed_table(tables_dir, CARGO.name), landed_table(tables_dir, CONTAINER_ITEMS.name), checkpoint)
+    return streaming.read_cargo_fact_sink(spark, sink)
+
+
+def stream_monthly_locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed berthing and times rows into the monthly locality report."""
+    state, sink, checkpoint = _stream_paths(spark, tables_dir, "monthly_report")
+    partials = lake_for(spark, tables_dir, "streams").stream("monthly_report/partials")
+    streaming.monthly_report_stream(state, sink, partials).run(
+        spark, landed_table(tables_dir, BERTHINGS.name), landed_table(tables_dir, BERTHING_TIMES.name), checkpoint)
+    return streaming.read_report(spark, partials)
