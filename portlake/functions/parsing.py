@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from portlake.schemas import DECIMAL
 
 INSTANT_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-NUMBER_SHAPE = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?$"
+# The fraction may carry any number of trailing zeros but at most six significant digits, so the
+# shape alone decides exactness of the fraction; the cast decides the integer part.
+NUMBER_SHAPE = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]{1,6}0*)?$"
+WHITE_SPACE = " \t\n\r\f\x0b"
 KEY_SHAPE = r"^[+-]?[0-9]+$"
 
 
@@ -45,17 +48,12 @@ def parse_instant(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Decimal-comma text to ``decimal(18,6)``, null unless the text is exact in it."""
     c = _c(c)
-    significant_fraction = F.regexp_replace(F.regexp_extract(c, ",([0-9]+)$", 1), "0+$", "")
-    plain = F.translate(c, ",.", ".")
-    return F.when(
-        c.rlike(NUMBER_SHAPE) & (F.length(significant_fraction) <= 6),
-        plain.try_cast(DECIMAL),
-    )
+    return F.when(c.rlike(NUMBER_SHAPE), F.translate(c, ",.", ".").try_cast(DECIMAL))
 
 
 def parse_key(c: Column | str) -> Column:
     """Key text to ``bigint``: trimmed, an optional sign and digits that fit in 64 bits."""
-    trimmed = F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+    trimmed = F.btrim(_c(c), F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(KEY_SHAPE), trimmed.try_cast("bigint"))
 
 
@@ -90,13 +88,14 @@ INSTANT_RULE_SQL = (
     "THEN try_strptime({0}, '%d/%m/%Y %H:%M:%S') END)"
 )
 NUMBER_RULE_SQL = (
-    "(CASE WHEN regexp_full_match({0}, '" + NUMBER_SHAPE[1:-1] + "') "
+    "(CASE WHEN regexp_full_match({0}, '-?([0-9]+|[0-9]{1,3}(\\.[0-9]{3})+)(,[0-9]+)?') "
     "AND length(regexp_replace(regexp_extract({0}, ',([0-9]+)$', 1), '0+$', '')) <= 6 "
     "THEN TRY_CAST(replace(replace({0}, '.', ''), ',', '.') AS DECIMAL(18,6)) END)"
 )
+_TRIMMED_SQL = "trim({0}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 KEY_RULE_SQL = (
-    "(CASE WHEN regexp_full_match(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
-    "THEN TRY_CAST(regexp_replace({0}, '^\\s+|\\s+$', '', 'g') AS BIGINT) END)"
+    "(CASE WHEN regexp_full_match(" + _TRIMMED_SQL + ", '[+-]?[0-9]+') "
+    "THEN TRY_CAST(" + _TRIMMED_SQL + " AS BIGINT) END)"
 )
 
 

@@ -43,7 +43,7 @@ from portlake.schemas import (
 )
 from portlake.sources.tables import type_feed
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 BUCKET = "bucket"
 BATCH = "batch_id"
 
@@ -64,8 +64,10 @@ def read_stream(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
+    """Replace the partitions present in ``df``, each written by one task (AQE may split big ones)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
