@@ -43,7 +43,7 @@ from portlake.schemas import (
 )
 from portlake.sources.tables import type_feed
 
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 16
 BUCKET = "bucket"
 BATCH = "batch_id"
 
