@@ -159,10 +159,13 @@ def vessel_port_sequence(fact: DataFrame) -> DataFrame:
     """
     order = [F.col("data_atracacao"), F.col("id_atracacao"), F.col("data_desatracacao").asc_nulls_last(),
              F.col("porto_atracacao").asc_nulls_last()]
+    # Equal rows share vessel and day, so one exchange on (vessel, day) serves the full-row
+    # de-duplication, the in-day window and the day summaries alike.
     calls = (
-        _vessel_calls(fact).distinct()
-        .select("numero_imo", "id_atracacao", "data_atracacao", "data_desatracacao", "porto_atracacao",
-                F.to_date("data_atracacao").alias("__day"))
+        _vessel_calls(fact).select("*", F.to_date("data_atracacao").alias("__day"))
+        .repartition("numero_imo", "__day")
+        .distinct()
+        .select("numero_imo", "id_atracacao", "data_atracacao", "data_desatracacao", "porto_atracacao", "__day")
     )
     in_day = Window.partitionBy("numero_imo", "__day").orderBy(*order)
     local = calls.select(
