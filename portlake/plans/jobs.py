@@ -314,7 +314,7 @@ def refresh_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streams -----------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
-    lake = lake_for(spark, tables_dir, "streams")
+    lake = lake_for(spark, tables_dir, f"streams-v{streaming.STATE_VERSION}")
     return lake.stream(f"{name}/state"), lake.stream(f"{name}/sink"), lake.stream(f"{name}/checkpoint")
 
 
@@ -337,7 +337,7 @@ def stream_cargo_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_monthly_locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed berthing and times rows into the monthly locality report."""
     state, sink, checkpoint = _stream_paths(spark, tables_dir, "monthly_report")
-    partials = lake_for(spark, tables_dir, "streams").stream("monthly_report/partials")
+    partials = lake_for(spark, tables_dir, f"streams-v{streaming.STATE_VERSION}").stream("monthly_report/partials")
     streaming.monthly_report_stream(state, sink, partials).run(
         spark, landed_table(tables_dir, BERTHINGS.name), landed_table(tables_dir, BERTHING_TIMES.name), checkpoint)
     return streaming.read_report(spark, partials)
