@@ -297,3 +297,54 @@ def feed_header_check(members: DataFrame) -> DataFrame:
         F.filter(head, lambda h: ~F.array_contains(exp, h)).alias("extra"),
         (present_in_file_order != present_in_expected_order).alias("reordered"),
     )
+
+
+# Each duration of the times feed and the instants it spans, in hours.
+DURATION_SPANS = (
+    ("tempo_espera_atracacao", "data_chegada", "data_atracacao"),
+    ("tempo_espera_inicio_operacao", "data_atracacao", "data_inicio_operacao"),
+    ("tempo_operacao", "data_inicio_operacao", "data_termino_operacao"),
+    ("tempo_espera_desatracacao", "data_termino_operacao", "data_desatracacao"),
+    ("tempo_atracado", "data_atracacao", "data_desatracacao"),
+    ("tempo_estadia", "data_chegada", "data_desatracacao"),
+)
+DURATION_TOLERANCE_HOURS = 0.01
+
+
+def duration_instant_mismatch(fact: DataFrame, tolerance_hours: float = DURATION_TOLERANCE_HOURS) -> DataFrame:
+    """Berthing-fact durations that disagree with the hours between the instants they span.
+
+    The feed reports durations and instants separately; a corrected unberthing time or a typo in
+    either shows up here. One row per fact row and duration whose reported hours and both instants
+    are present and differ by more than ``tolerance_hours``.
+    """
+    cells = F.array(*[
+        F.struct(
+            F.lit(duration).alias("duration"),
+            F.col(duration).alias("reported_hours"),
+            (F.expr(f"timestampdiff(MICROSECOND, {start}, {end})") / F.lit(3_600_000_000.0)).alias("instant_hours"),
+        )
+        for duration, start, end in DURATION_SPANS
+    ])
+    exploded = fact.select("id_atracacao", F.inline(cells))
+    diff = F.abs(F.col("reported_hours").cast("double") - F.col("instant_hours"))
+    return exploded.where(diff > F.lit(tolerance_hours)).select(
+        "id_atracacao", "duration", "reported_hours", "instant_hours",
+        (F.col("reported_hours").cast("double") - F.col("instant_hours")).alias("difference_hours"))
+
+
+def _duration_mismatch_sql() -> str:
+    from portlake.operators.facts import BERTHING_FACT_SQL
+
+    parts = []
+    for duration, start, end in DURATION_SPANS:
+        hours = f"date_diff('microsecond', {start}, {end}) / 3600000000.0"
+        parts.append(
+            f"SELECT id_atracacao, '{duration}' AS duration, {duration} AS reported_hours, {hours} AS instant_hours, "
+            f"CAST({duration} AS DOUBLE) - {hours} AS difference_hours FROM fact "
+            f"WHERE abs(CAST({duration} AS DOUBLE) - {hours}) > {DURATION_TOLERANCE_HOURS}"
+        )
+    return f"WITH fact AS ({BERTHING_FACT_SQL}) " + " UNION ALL ".join(parts)
+
+
+DURATION_INSTANT_MISMATCH_SQL = _duration_mismatch_sql()

@@ -341,3 +341,8 @@ def stream_monthly_locality_report(spark: SparkSession, tables_dir: str) -> Data
     streaming.monthly_report_stream(state, sink, partials).run(
         spark, landed_table(tables_dir, BERTHINGS.name), landed_table(tables_dir, BERTHING_TIMES.name), checkpoint)
     return streaming.read_report(spark, partials)
+
+
+def duration_instant_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Berthing-fact durations that disagree with the hours between their instants."""
+    return quality.duration_instant_mismatch(build_berthing_fact(spark, tables_dir))

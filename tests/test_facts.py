@@ -1,4 +1,5 @@
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -66,8 +67,11 @@ def test_stored_cargo_fact_partitions(spark, golden_dir):
     folders = sorted(os.listdir(root))
     assert "ano_data_inicio_operacao=__HIVE_DEFAULT_PARTITION__" in folders
     june = jobs.read_cargo_month(spark, lake_for(spark, golden_dir).cargo_fact, 2022, 6)
-    plan = june._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or june.count() == 2
+    june.createOrReplaceTempView("cargo_june")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM cargo_june").first()[0]
+    pruning = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+    assert "= 2022)" in pruning and "= 6)" in pruning
+    assert june.columns == list(CARGO_FACT_COLUMNS)
     assert june.count() == 2
 
 

@@ -28,6 +28,7 @@ CASES = {
     "berth_hours_by_month": analytics.BERTH_HOURS_BY_MONTH_SQL,
     "vessel_call_summary": analytics.VESSEL_CALL_SUMMARY_SQL,
     "vessel_port_sequence": analytics.VESSEL_PORT_SEQUENCE_SQL,
+    "duration_instant_mismatch": quality.DURATION_INSTANT_MISMATCH_SQL,
 }
 
 
