@@ -4,7 +4,8 @@ A null key never matches, but a plain shuffle join still hashes every null-keyed
 reducer, so a feed with a share of malformed references sends all of them to one task. Here such
 rows join on a substitute key spread by a hash of ``spread`` columns, and a flag column that is
 false on every right-side row, so they are still unmatched yet evenly partitioned. Matching rows,
-repeats and the left row order of columns are unchanged.
+repeats and the left row order of columns are unchanged. Hot non-null keys are left to AQE's
+skew-join splitting, which the two-part key keeps available.
 """
 
 from __future__ import annotations
@@ -38,8 +39,11 @@ def left_join_null_spread(
         F.coalesce(k, F.xxhash64(*[F.col(c) for c in spread])).alias(_JOIN_KEY),
     )
     payload = [c for c in right.columns if c != right_key]
+    # The right flag is computed, not a literal, so it stays a join key: both sides are then
+    # shuffled on (flag, key) in their own exchanges, which lets AQE split skewed partitions even
+    # when the right side arrives already partitioned on the bare key.
     r2 = right.where(F.col(right_key).isNotNull()).select(
-        F.lit(False).alias(_NULL_FLAG), F.col(right_key).alias(_JOIN_KEY), *payload
+        F.col(right_key).isNull().alias(_NULL_FLAG), F.col(right_key).alias(_JOIN_KEY), *payload
     )
     joined = l2.join(r2, [_NULL_FLAG, _JOIN_KEY], "left")
     return joined.select(*[l2[c] for c in left.columns], *[r2[c] for c in payload])
