@@ -132,7 +132,8 @@ class BucketedStream:
         rebuilt = self.build(left, right).select("*", bucket_of(self.key, self.buckets).alias(BUCKET))
         _overwrite_partitions(rebuilt, self.sink, [*self.sink_partitions, BUCKET])
         if self.after_batch is not None:
-            stored = spark.read.schema(self.sink_schema.add(BUCKET, T.IntegerType())).parquet(self.sink)
+            schema = T.StructType([*self.sink_schema.fields, T.StructField(BUCKET, T.IntegerType())])
+            stored = spark.read.schema(schema).parquet(self.sink)
             self.after_batch(spark, stored.where(F.col(BUCKET).isin(touched)), touched)
 
     def run(self, spark: SparkSession, left_path: str, right_path: str, checkpoint: str,
