@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portlake.functions.rules import is_containerized
 from portlake.operators.facts import berthing_periods
-from portlake.operators.joins import left_join_null_spread
+from portlake.operators.joins import filter_join, left_join_null_spread
 from portlake.plans.reports import exact_mean
 
 SUM_TYPE = "decimal(38,6)"
@@ -99,8 +99,7 @@ def container_item_fanout(typed_cargo: DataFrame, typed_items: DataFrame) -> Dat
 
 def containerised_without_items(typed_cargo: DataFrame, typed_items: DataFrame) -> DataFrame:
     """Container cargo keys with no item row."""
-    return _containerized_ids(typed_cargo).join(
-        typed_items.select("id_carga").distinct(), "id_carga", "left_anti")
+    return filter_join(_containerized_ids(typed_cargo), typed_items.select("id_carga"), "id_carga", "left_anti")
 
 
 # -- berthings ---------------------------------------------------------------------------------

@@ -47,3 +47,21 @@ def left_join_null_spread(
     )
     joined = l2.join(r2, [_NULL_FLAG, _JOIN_KEY], "left")
     return joined.select(*[l2[c] for c in left.columns], *[r2[c] for c in payload])
+
+
+def filter_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """``left_semi`` or ``left_anti`` join of ``left`` against the keys of ``right``.
+
+    The right side is usually an aggregate already partitioned on the key; joined on the bare key,
+    Spark would reuse that partitioning and only shuffle the left side, which leaves AQE unable to
+    split a hot left key. The two-part key (a computed null flag and the key) gives both sides their
+    own exchange, so a key holding a large share of the left rows is split across tasks. Left rows
+    with a null key never match: a semi join drops them, an anti join keeps them.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"filter_join supports left_semi and left_anti, not {how}")
+    k = F.col(key)
+    l2 = left.select("*", k.isNull().alias(_NULL_FLAG), k.alias(_JOIN_KEY))
+    r2 = right.where(F.col(key).isNotNull()).select(
+        F.col(key).isNull().alias(_NULL_FLAG), F.col(key).alias(_JOIN_KEY)).distinct()
+    return l2.join(r2, [_NULL_FLAG, _JOIN_KEY], how).select(*[l2[c] for c in left.columns])

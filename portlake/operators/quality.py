@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from portlake.functions.parsing import is_present, parse_instant, parse_key
 from portlake.operators.facts import berthing_periods
-from portlake.operators.joins import left_join_null_spread
+from portlake.operators.joins import filter_join, left_join_null_spread
 from portlake.schemas import BERTHING_TIMES, BERTHINGS, CARGO, CONTAINER_ITEMS, Feed
 from portlake.sources.tables import _typed_column, checked_columns
 
@@ -59,7 +59,7 @@ def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """
     hashed = raw.select("*", _row_hash(raw).alias("__h"))
     repeated = hashed.groupBy("__h").count().where(F.col("count") >= 2).select("__h")
-    candidates = hashed.join(repeated, "__h", "left_semi").drop("__h")
+    candidates = filter_join(hashed, repeated, "__h", "left_semi").drop("__h")
     key = raw.columns[0]
     return (
         candidates.groupBy(*raw.columns).count()
@@ -85,7 +85,7 @@ def conflicting_berthing_versions(raw_berthings: DataFrame) -> DataFrame:
     """
     key = "id_atracacao"
     repeated = raw_berthings.groupBy(key).count().where(F.col("count") >= 2).select(key)
-    versions = raw_berthings.join(repeated, key, "left_semi").distinct()
+    versions = filter_join(raw_berthings, repeated, key, "left_semi").distinct()
     return (
         versions.groupBy(key)
         .agg(
@@ -106,9 +106,9 @@ def orphan_references(raw_berthings: DataFrame, raw_times: DataFrame, raw_cargo:
     (``bad_key``) or names no berthing (``no_berthing``), items naming no cargo (``no_cargo``).
     Each check is an anti join against the distinct keys of the referenced feed.
     """
-    berthing_ids = raw_berthings.select("id_atracacao").distinct()
+    berthing_ids = raw_berthings.select("id_atracacao")
     times = (
-        raw_times.select("id_atracacao").join(berthing_ids, "id_atracacao", "left_anti")
+        filter_join(raw_times.select("id_atracacao"), berthing_ids, "id_atracacao", "left_anti")
         .select(F.lit("tempos_atracacao").alias("table_name"), F.col("id_atracacao").alias("row_key"),
                 F.lit("no_berthing").alias("reason"))
     )
@@ -116,13 +116,13 @@ def orphan_references(raw_berthings: DataFrame, raw_times: DataFrame, raw_cargo:
     bad = cargo.where(F.col("id_atracacao").isNull()).select(
         F.lit("carga").alias("table_name"), F.col("id_carga").alias("row_key"), F.lit("bad_key").alias("reason"))
     unknown = (
-        cargo.where(F.col("id_atracacao").isNotNull()).join(berthing_ids, "id_atracacao", "left_anti")
+        filter_join(cargo.where(F.col("id_atracacao").isNotNull()), berthing_ids, "id_atracacao", "left_anti")
         .select(F.lit("carga").alias("table_name"), F.col("id_carga").alias("row_key"),
                 F.lit("no_berthing").alias("reason"))
     )
-    cargo_ids = raw_cargo.select("id_carga").distinct()
+    cargo_ids = raw_cargo.select("id_carga")
     items = (
-        raw_items.select("id_carga").join(cargo_ids, "id_carga", "left_anti")
+        filter_join(raw_items.select("id_carga"), cargo_ids, "id_carga", "left_anti")
         .select(F.lit("carga_conteinerizada").alias("table_name"), F.col("id_carga").alias("row_key"),
                 F.lit("no_cargo").alias("reason"))
     )

@@ -9,6 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from portlake.operators import analytics, quality
 from portlake.operators.facts import CARGO_FACT_SQL
 from portlake.plans import jobs
 from portlake.plans.tuning import cluster_settings
@@ -34,6 +35,7 @@ def write_skewed_tables(folder: str) -> str:
         cargo.append(dict(id_carga=c, id_atracacao=key, arquivo="2021Carga.txt",
                           conteiner_estado="Cheio" if c % 2 else None, cd_mercadoria="0901",
                           vl_peso_carga_bruta="10,5"))
+    cargo += [dict(cargo[0]) for _ in range(2000)]
     items = [dict(id_carga=c, arquivo="2021Carga_Conteinerizada.txt", cd_mercadoria_conteinerizada="0203",
                   vl_peso_carga_conteinerizada="1,5") for c in range(1, 6000, 4)]
     write_tables(folder, {
@@ -49,36 +51,51 @@ def skewed_dir(tmp_path):
     return write_skewed_tables(str(tmp_path))
 
 
-def test_cargo_fact_under_skew_split(spark, skewed_dir):
-    forced = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2048",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.files.maxPartitionBytes": "4096",
-        "spark.sql.files.openCostInBytes": "0",
-    }
-    old = {k: spark.conf.get(k, None) for k in forced}
-    for k, v in forced.items():
+FORCED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2048",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.files.openCostInBytes": "0",
+}
+
+
+@pytest.fixture()
+def forced_skew(spark):
+    old = {k: spark.conf.get(k, None) for k in FORCED}
+    for k, v in FORCED.items():
         spark.conf.set(k, v)
-    try:
-        fact = jobs.build_cargo_fact(spark, skewed_dir)
-        rows = fact.collect()
-        final_plan = fact._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "SortMergeJoin(skew=true)" in final_plan
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_cargo_fact_hot_key_is_split(spark, skewed_dir, forced_skew):
+    df = jobs.build_cargo_fact(spark, skewed_dir)
+    rows = df.collect()
+    assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(rows, duck_over(skewed_dir).execute(CARGO_FACT_SQL).fetchall())
 
 
+@pytest.mark.parametrize("name,sql", [
+    ("orphan_references", quality.ORPHAN_REFERENCES_SQL),
+    ("feed_duplicates", quality.FEED_DUPLICATES_SQL),
+    ("conflicting_berthing_versions", quality.CONFLICTING_BERTHING_VERSIONS_SQL),
+    ("cargo_tonnage_by_port_month", analytics.CARGO_TONNAGE_BY_PORT_MONTH_SQL),
+])
+def test_results_under_forced_skew_settings(spark, skewed_dir, forced_skew, name, sql):
+    rows = getattr(jobs, name)(spark, skewed_dir).collect()
+    assert_same_rows(rows, duck_over(skewed_dir).execute(sql).fetchall())
+
+
 def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024**3)
     big = cluster_settings(100 * 1024**4)
