@@ -191,7 +191,7 @@ def _invalid_values_sql() -> str:
 def _feed_duplicates_sql() -> str:
     parts = []
     for feed in (BERTHINGS, BERTHING_TIMES, CARGO, CONTAINER_ITEMS):
-        cols = [feed.columns[0].name, "arquivo"] + [c.name for c in feed.columns[1:]]
+        cols = feed.landed_names()
         parts.append(
             f"SELECT '{feed.name}' AS table_name, CAST({cols[0]} AS BIGINT) AS row_key, count(*) AS copies "
             f"FROM {feed.name} GROUP BY {', '.join(cols)} HAVING count(*) >= 2"

@@ -54,6 +54,7 @@ class Feed:
     name: str
     file_suffix: str
     columns: tuple[Column, ...]
+    file_position: int = 1
 
     @property
     def names(self) -> list[str]:
@@ -69,11 +70,16 @@ class Feed:
     def columns_of(self, kind: str) -> list[str]:
         return [c.name for c in self.columns if c.kind == kind]
 
+    def landed_names(self) -> list[str]:
+        """Columns of the landed table: the feed's columns with ``arquivo`` at its position."""
+        names = self.names
+        return names[: self.file_position] + ["arquivo"] + names[self.file_position:]
+
     def landed_schema(self, with_file: bool = True) -> T.StructType:
-        fields = [T.StructField(c.name, c.landed_type, True) for c in self.columns]
-        if with_file:
-            fields.insert(1, T.StructField("arquivo", T.StringType(), True))
-        return T.StructType(fields)
+        types = {c.name: c.landed_type for c in self.columns}
+        types["arquivo"] = T.StringType()
+        names = self.landed_names() if with_file else self.names
+        return T.StructType([T.StructField(n, types[n], True) for n in names])
 
     def file_pattern(self) -> str:
         """Glob of the feed's yearly files: four digits then the suffix."""
@@ -168,6 +174,7 @@ CARGO = Feed(
         ("qt_carga", "QTCarga", "number"),
         ("vl_peso_carga_bruta", "VLPesoCargaBruta", "number"),
     ),
+    file_position=2,
 )
 
 # Container-item feed: zero or more items per container cargo.

@@ -49,7 +49,7 @@ def read_feed_group(spark: SparkSession, paths: list[str], header: list[str], fe
     for c in feed.columns:
         src = F.col(f"_c{position[c.header]}") if c.header in position else None
         cols.append(_landed_value(feed, c.name, src))
-    cols.insert(1, F.col("_metadata.file_name").alias("arquivo"))
+    cols.insert(feed.file_position, F.col("_metadata.file_name").alias("arquivo"))
     return raw.select(*cols)
 
 

@@ -104,7 +104,7 @@ def _typed_feed_sql(feed: Feed) -> str:
     from portlake.functions.parsing import INSTANT_RULE_SQL, KEY_RULE_SQL, NUMBER_RULE_SQL, rule_sql
 
     rules = {"instant": INSTANT_RULE_SQL, "number": NUMBER_RULE_SQL, "ref": KEY_RULE_SQL}
-    names = [feed.columns[0].name, "arquivo"] + [c.name for c in feed.columns[1:]]
+    names = feed.landed_names()
     kinds = {c.name: c.kind for c in feed.columns}
     cols = [f"{rule_sql(rules[kinds[n]], n)} AS {n}" if kinds.get(n) in rules else n for n in names]
     return f"SELECT {', '.join(cols)} FROM {feed.name}"

@@ -11,7 +11,7 @@ from portlake.schemas import BERTHING_TIMES, BERTHINGS, CARGO, CONTAINER_ITEMS,
 
 
 def _table(feed: Feed, rows: list[dict]) -> pa.Table:
-    names = [feed.columns[0].name, "arquivo"] + [c.name for c in feed.columns[1:]]
+    names = feed.landed_names()
     types = {c.name: (pa.int64() if c.kind == "key" else pa.int32() if c.kind == "year" else pa.string())
              for c in feed.columns}
     types["arquivo"] = pa.string()

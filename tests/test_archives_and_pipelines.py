@@ -51,7 +51,7 @@ def _oracle_tables(folder):
                         rows[feed.name].append(row)
     con = duckdb.connect()
     for feed in FEEDS:
-        names = [feed.columns[0].name, "arquivo"] + [c.name for c in feed.columns[1:]]
+        names = feed.landed_names()
         df = pd.DataFrame(rows[feed.name], columns=names)
         table = pa.Table.from_pandas(df.astype(object), preserve_index=False)
         con.register(f"{feed.name}_text", table)
