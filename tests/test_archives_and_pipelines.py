@@ -181,3 +181,21 @@ def test_download_links_on_landed_pages(spark, folder):
     rows = jobs.download_links(spark, folder).collect()
     assert rows and all(r.href.startswith("https://") for r in rows)
     assert all(r.file_name == r.href.rsplit("/", 1)[-1] for r in rows)
+
+
+def test_archives_opened_by_path(spark, tmp_path):
+    # Made-up archives for the test, landed as files and listed by path only.
+    landed = tmp_path / "zipped" / "lote_a"
+    landed.mkdir(parents=True)
+    for year in (2021, 2022):
+        with zipfile.ZipFile(landed / f"{year}.zip", "w") as z:
+            z.writestr(f"{year}Atracacao.txt", "IDAtracacao;Ano\n1;2021\n")
+    (landed / "1999.zip").write_bytes(b"truncated")
+    listing = spark.read.format("binaryFile").load(str(landed)).select("path", "length")
+    from portlake.sources.archives import archive_extract
+
+    rows = archive_extract(spark, listing, str(tmp_path / "raw"), str(tmp_path / "manifest")).collect()
+    got = sorted((r.path.rsplit("/", 1)[-1], r.member, r.status) for r in rows)
+    assert got == [("1999.zip", None, "error"), ("2021.zip", "2021Atracacao.txt", "ok"),
+                   ("2022.zip", "2022Atracacao.txt", "ok")]
+    assert sorted(os.listdir(tmp_path / "raw" / "lote_a")) == ["2021Atracacao.txt", "2022Atracacao.txt"]
