@@ -305,3 +305,64 @@ SELECT numero_imo, CAST(seq AS INTEGER) AS seq, id_atracacao, data_atracacao, po
        date_diff('microsecond', prev_left, data_atracacao) / 3600000000.0 AS hours_since_previous
 FROM s
 """)
+
+
+def berth_occupancy_by_month(fact: DataFrame) -> DataFrame:
+    """Share of each calendar month a berth was occupied, from berthing to unberthing.
+
+    Each distinct call (berth, berthing key and its two instants; repeated rows count once) is split
+    at month boundaries, so a call over a month's end counts in both months (a call ending exactly
+    at midnight of the 1st does not count in the new month). The split is bounded by
+    the months a call spans, never by the data. ``occupancy`` is occupied hours over the month's
+    hours; overlapping calls at one berth can push it above one, which flags conflicting records.
+    """
+    calls = (
+        fact.where(
+            F.col("data_atracacao").isNotNull() & F.col("data_desatracacao").isNotNull()
+            & (F.col("data_desatracacao") > F.col("data_atracacao"))
+        )
+        .select("cdtup", "id_berco", "id_atracacao", "data_atracacao", "data_desatracacao")
+        .distinct()
+    )
+    months = F.sequence(
+        F.trunc(F.to_date("data_atracacao"), "month"),
+        F.trunc(F.to_date("data_desatracacao"), "month"),
+        F.expr("INTERVAL 1 MONTH"),
+    )
+    per_month = calls.select("*", F.explode(months).alias("__month"))
+    start = F.col("__month").cast("timestamp_ntz")
+    end = F.add_months(F.col("__month"), 1).cast("timestamp_ntz")
+    overlap = F.expr(
+        "timestampdiff(MICROSECOND, greatest(data_atracacao, __start), least(data_desatracacao, __end))"
+    ) / F.lit(3_600_000_000.0)
+    hours_in_month = F.dayofmonth(F.last_day("__month")) * F.lit(24.0)
+    return (
+        per_month.select("*", start.alias("__start"), end.alias("__end"))
+        .select("cdtup", "id_berco", F.year("__month").alias("ano"), F.month("__month").alias("mes"),
+                overlap.alias("__hours"), hours_in_month.alias("__month_hours"))
+        .where(F.col("__hours") > 0)
+        .groupBy("cdtup", "id_berco", "ano", "mes")
+        .agg(F.count(F.lit(1)).alias("calls"), F.sum("__hours").alias("occupied_hours"),
+             F.first("__month_hours").alias("__month_hours"))
+        .select("cdtup", "id_berco", "ano", "mes", "calls", "occupied_hours",
+                (F.col("occupied_hours") / F.col("__month_hours")).alias("occupancy"))
+    )
+
+
+BERTH_OCCUPANCY_BY_MONTH_SQL = _over_berthing_fact("""
+, calls AS (
+  SELECT DISTINCT cdtup, id_berco, id_atracacao, data_atracacao, data_desatracacao FROM fact
+  WHERE data_atracacao IS NOT NULL AND data_desatracacao IS NOT NULL AND data_desatracacao > data_atracacao),
+m AS (
+  SELECT *, unnest(generate_series(date_trunc('month', data_atracacao), date_trunc('month', data_desatracacao),
+                                   INTERVAL 1 MONTH)) AS month_start FROM calls),
+h AS (
+  SELECT cdtup, id_berco, CAST(year(month_start) AS INTEGER) AS ano, CAST(month(month_start) AS INTEGER) AS mes,
+         date_diff('microsecond', greatest(data_atracacao, month_start),
+                   least(data_desatracacao, month_start + INTERVAL 1 MONTH)) / 3600000000.0 AS hours,
+         date_diff('hour', month_start, month_start + INTERVAL 1 MONTH) AS month_hours
+  FROM m)
+SELECT cdtup, id_berco, ano, mes, count(*) AS calls, sum(hours) AS occupied_hours,
+       sum(hours) / max(month_hours) AS occupancy
+FROM h WHERE hours > 0 GROUP BY 1, 2, 3, 4
+""")

@@ -346,3 +346,8 @@ def stream_monthly_locality_report(spark: SparkSession, tables_dir: str) -> Data
 def duration_instant_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Berthing-fact durations that disagree with the hours between their instants."""
     return quality.duration_instant_mismatch(build_berthing_fact(spark, tables_dir))
+
+
+def berth_occupancy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each calendar month each berth was occupied."""
+    return analytics.berth_occupancy_by_month(build_berthing_fact(spark, tables_dir))

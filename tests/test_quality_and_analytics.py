@@ -29,6 +29,7 @@ CASES = {
     "vessel_call_summary": analytics.VESSEL_CALL_SUMMARY_SQL,
     "vessel_port_sequence": analytics.VESSEL_PORT_SEQUENCE_SQL,
     "duration_instant_mismatch": quality.DURATION_INSTANT_MISMATCH_SQL,
+    "berth_occupancy_by_month": analytics.BERTH_OCCUPANCY_BY_MONTH_SQL,
 }
 
 
@@ -57,3 +58,26 @@ def test_duplicates_count_copies_of_repeated_rows(spark, tmp_path):
     raw = spark.createDataFrame(_table(CONTAINER_ITEMS, ITEM_ROWS + ITEM_ROWS[2:3]).to_pandas())
     got = sorted(tuple(r) for r in quality.duplicate_rows(raw, "carga_conteinerizada").collect())
     assert got == [("carga_conteinerizada", 107, 3)]
+
+
+def test_berth_occupancy_splits_calls_at_month_ends(spark):
+    from datetime import datetime as t
+
+    from portlake.schemas import berthing_fact_schema
+
+    cols = berthing_fact_schema().fieldNames()
+
+    def call(i, berth, a, d):
+        row = dict.fromkeys(cols)
+        row.update(id_atracacao=i, cdtup="BRA", id_berco=berth, data_atracacao=a, data_desatracacao=d)
+        return tuple(row[c] for c in cols)
+
+    fact = spark.createDataFrame([
+        call(1, "B1", t(2021, 1, 31, 12), t(2021, 2, 1, 12)),
+        call(1, "B1", t(2021, 1, 31, 12), t(2021, 2, 1, 12)),
+        call(2, "B1", t(2021, 2, 10), t(2021, 3, 1)),
+        call(3, "B2", t(2021, 5, 2), None),
+    ], berthing_fact_schema())
+    got = {(r.id_berco, r.mes): (r.calls, r.occupied_hours, r.occupancy)
+           for r in analytics.berth_occupancy_by_month(fact).collect()}
+    assert got == {("B1", 1): (1, 12.0, 12 / 744), ("B1", 2): (2, 12.0 + 19 * 24, (12 + 19 * 24) / 672)}
