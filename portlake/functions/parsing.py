@@ -80,7 +80,7 @@ def url_file_name(c: Column | str) -> Column:
     return F.substring_index(_c(c), "/", -1)
 
 
-# Reference forms of the three rules in portable SQL (DuckDB dialect), used to check the Spark
+# Independent SQL forms of the three rules in portable SQL (DuckDB dialect), used to check the Spark
 # expressions above against an independent engine. ``{0}`` marks the column; fill it in with
 # ``rule_sql``.
 INSTANT_RULE_SQL = (

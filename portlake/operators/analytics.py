@@ -212,7 +212,7 @@ def vessel_port_sequence(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference forms in SQL (DuckDB dialect) over the landed tables, used to check the plans above.
+# Independent forms in SQL (DuckDB dialect) over the landed tables, used to check the plans above.
 
 def _over_cargo_fact(body: str) -> str:
     from portlake.operators.facts import CARGO_FACT_SQL

@@ -46,7 +46,7 @@ def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def project_berthing_fact(joined: DataFrame) -> DataFrame:
-    """The 32 columns of ``atracacao_fato`` in contract order."""
+    """The 32 columns of ``atracacao_fato`` in published column order."""
     year, month = operation_period("data_inicio_operacao")
     derived = {
         "tipo_navegacao_atracao": F.col("tipo_navegacao_atracacao"),
@@ -95,7 +95,7 @@ def join_cargo_items(cargo: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def project_cargo_fact(joined: DataFrame, legacy_names: bool = False) -> DataFrame:
-    """The 32 columns of ``carga_fato`` in contract order; ``legacy_names`` calls ``destino`` ``berco``."""
+    """The 32 columns of ``carga_fato`` in published column order; ``legacy_names`` calls ``destino`` ``berco``."""
     state = "conteiner_estado"
     derived = {
         "flag_container_tamanho": F.col("flag_conteiner_tamanho"),

@@ -169,7 +169,7 @@ def cargo_period_gaps(typed_cargo: DataFrame, raw_berthings: DataFrame, fact: Da
     )
 
 
-# Reference forms in SQL (DuckDB dialect) over the landed tables, used to check the plans above.
+# Independent forms in SQL (DuckDB dialect) over the landed tables, used to check the plans above.
 
 def _invalid_values_sql() -> str:
     from portlake.functions.parsing import INSTANT_RULE_SQL, KEY_RULE_SQL, NUMBER_RULE_SQL, rule_sql

@@ -44,7 +44,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def scan_parquet_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned fact and restore the contract column order.
+    """Read a partitioned fact and restore the published column order.
 
     Partition values come back from folder names (``__HIVE_DEFAULT_PARTITION__`` as null) and
     would otherwise move to the end. A filter on the partition columns prunes folders.

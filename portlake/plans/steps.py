@@ -76,7 +76,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored cargo fact with year and month recovered from folder names, in contract order."""
+    """The stored cargo fact with year and month recovered from folder names, in published column order."""
     path = _lake(spark, tables_dir).cargo_fact
     write_partitioned_fact(jobs.build_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
     return read_partitioned_fact(spark, path, cargo_fact_schema())
@@ -95,12 +95,12 @@ def filter_year_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_berthing_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 32 contract columns of the berthing fact."""
+    """The 32 published columns of the berthing fact."""
     return jobs.build_berthing_fact(spark, tables_dir)
 
 
 def project_cargo_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 32 contract columns of the cargo fact."""
+    """The 32 published columns of the cargo fact."""
     return jobs.build_cargo_fact(spark, tables_dir)
 
 
@@ -211,7 +211,7 @@ def url_file_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.download_links(spark, tables_dir).select("href", "file_name")
 
 
-# -- reference forms in SQL (DuckDB dialect) over the landed tables ----------------------------
+# -- independent forms in SQL (DuckDB dialect) over the landed tables ----------------------------
 
 def _sql():
     from portlake.functions.parsing import INSTANT_RULE_SQL, KEY_RULE_SQL, NUMBER_RULE_SQL, rule_sql

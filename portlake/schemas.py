@@ -10,7 +10,7 @@ agency's ';'-separated yearly files, and a kind that says how it is typed:
 ``number``   decimal-comma text, typed by the number rule
 ``ref``      reference to another feed's key, kept as text when landed, typed by the key rule
 
-Raw headers and output names are Portuguese because they are the data contract.
+Raw headers and output names are Portuguese because they are the published table layout.
 """
 
 from __future__ import annotations
@@ -203,7 +203,7 @@ DURATIONS = (
 
 INSTANTS = tuple(BERTHINGS.columns_of("instant"))
 
-# atracacao_fato, in contract order.
+# atracacao_fato, in published column order.
 BERTHING_FACT_COLUMNS = (
     "id_atracacao", "cdtup", "id_berco", "berco", "porto_atracacao",
     "apelido_instalacao_portuaria", "complexo_portuario", "tipo_autoridade_portuaria",
@@ -215,7 +215,7 @@ BERTHING_FACT_COLUMNS = (
     "tempo_operacao", "tempo_espera_desatracacao", "tempo_atracado", "tempo_estadia",
 )
 
-# carga_fato, in contract order; the fourth column is ``berco`` under legacy names.
+# carga_fato, in published column order; the fourth column is ``berco`` under legacy names.
 CARGO_FACT_COLUMNS = (
     "id_carga", "id_atracacao", "origem", "destino", "cd_mercadoria", "tipo_operacao_carga",
     "carga_geral_acondicionamento", "conteiner_estado", "tipo_navegacao", "flag_autorizacao",

@@ -110,7 +110,7 @@ def _typed_feed_sql(feed: Feed) -> str:
     return f"SELECT {', '.join(cols)} FROM {feed.name}"
 
 
-# Reference forms of the typed scans in SQL (DuckDB dialect) over the landed tables.
+# Independent SQL forms of the typed scans in SQL (DuckDB dialect) over the landed tables.
 SCAN_BERTHINGS_SQL = _typed_feed_sql(BERTHINGS)
 SCAN_BERTHING_TIMES_SQL = _typed_feed_sql(BERTHING_TIMES)
 SCAN_CARGO_SQL = _typed_feed_sql(CARGO)

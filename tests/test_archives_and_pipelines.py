@@ -1,7 +1,7 @@
 """Archives, download pages and end-to-end runs, checked against an independent reading.
 
 The oracle opens the archives with ``zipfile`` and ``csv`` in the test process, lands each feed
-as a table keyed by header name, and computes the expected facts with the SQL references.
+as a table keyed by header name, and computes the expected facts with the independent SQL forms.
 """
 
 import csv

@@ -1,4 +1,4 @@
-"""Randomised dirty feeds: every fact, report and check must equal its SQL reference.
+"""Randomised dirty feeds: every fact, report and check must equal its independent SQL form.
 
 The generated values are made up for the test; they mix valid text with the kinds of dirt the
 feeds carry (impossible dates, ISO order, padding, grouping dots, dot decimals, junk, repeats).
