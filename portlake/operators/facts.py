@@ -42,7 +42,7 @@ def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
     durations = times.select(
         "id_atracacao", *[F.col(src).alias(dst) for src, dst in DURATIONS]
     )
-    return berthings.join(durations, "id_atracacao", "left")
+    return left_join_null_spread(berthings, durations, "id_atracacao", spread=["arquivo", "data_atracacao"])
 
 
 def project_berthing_fact(joined: DataFrame) -> DataFrame:

@@ -199,3 +199,20 @@ def test_archives_opened_by_path(spark, tmp_path):
     assert got == [("1999.zip", None, "error"), ("2021.zip", "2021Atracacao.txt", "ok"),
                    ("2022.zip", "2022Atracacao.txt", "ok")]
     assert sorted(os.listdir(tmp_path / "raw" / "lote_a")) == ["2021Atracacao.txt", "2022Atracacao.txt"]
+
+
+def test_refresh_after_a_stopped_run_equals_a_first_build(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = sorted(tuple(r) for r in jobs.refresh_facts(spark, folder).collect())
+    lake = lake_for(spark, folder, "refresh")
+    cargo_root = lake.cargo_fact.replace("file:", "")
+    # What a run stopped midway may leave: a stale partition and a half-written file.
+    stale = os.path.join(cargo_root, "ano_data_inicio_operacao=1999", "mes_data_inicio_operacao=1")
+    os.makedirs(stale, exist_ok=True)
+    jobs.build_cargo_fact(spark, folder).limit(3).toPandas().to_parquet(os.path.join(stale, "part-x.parquet"))
+    with open(os.path.join(cargo_root, "part-half.parquet"), "wb") as fh:
+        fh.write(b"PAR1")
+    again = sorted(tuple(r) for r in jobs.refresh_facts(spark, folder).collect())
+    assert again == first
+    assert not os.path.exists(stale)
+    assert spark.read.parquet(lake.cargo_fact).count() == jobs.build_cargo_fact(spark, folder).count()
