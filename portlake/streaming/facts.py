@@ -45,7 +45,7 @@ from portlake.sources.tables import type_feed
 
 DEFAULT_BUCKETS = 16
 # Layout of the landed state and sinks; a change starts streams on fresh state and checkpoints.
-STATE_VERSION = 1
+STATE_VERSION = 2
 BUCKET = "bucket"
 BATCH = "batch_id"
 
