@@ -26,7 +26,7 @@ def _landed_value(feed: Feed, name: str, raw: F.Column | None) -> F.Column:
     if kind == "key":
         return parse_key(raw).alias(name)
     if kind == "year":
-        return parse_key(raw).cast("int").alias(name)
+        return parse_key(raw).try_cast("int").alias(name)
     return raw.alias(name)
 
 

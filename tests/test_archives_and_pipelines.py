@@ -216,3 +216,23 @@ def test_refresh_after_a_stopped_run_equals_a_first_build(spark, data_root):
     assert again == first
     assert not os.path.exists(stale)
     assert spark.read.parquet(lake.cargo_fact).count() == jobs.build_cargo_fact(spark, folder).count()
+
+
+def test_raw_reader_aligns_headers_and_never_raises(spark, tmp_path):
+    from portlake.sources.feeds import read_feed_group
+
+    # Made-up yearly file for the test: reordered columns, an unknown one, junk and an oversized year.
+    path = tmp_path / "2023Atracacao.txt"
+    path.write_bytes(
+        "\ufeffCDTUP;IDAtracacao;Extra;Ano;Berço\r\n"
+        'BRA;1;x;2023;"Cais; norte"\r\n'
+        "BRB; 2 ;y;99999999999;\r\n"
+        "BRC;x;z;20a3;Cais 3\r\n".encode("utf-8"))
+    df = read_feed_group(spark, [str(path)], ["CDTUP", "IDAtracacao", "Extra", "Ano", "Berço"], BERTHINGS)
+    rows = [(r.id_atracacao, r.arquivo, r.cdtup, r.ano, r.berco, r.uf) for r in df.collect()]
+    assert rows == [
+        (1, "2023Atracacao.txt", "BRA", 2023, "Cais; norte", None),
+        (2, "2023Atracacao.txt", "BRB", None, None, None),
+        (None, "2023Atracacao.txt", "BRC", None, "Cais 3", None),
+    ]
+    assert df.columns == BERTHINGS.landed_names()
