@@ -11,7 +11,8 @@ so these streams keep the facts exact in another way:
   buckets (partition pruning keeps the read to those buckets), with the same batch operators;
 * and replaces those buckets in the sink, again by dynamic partition overwrite.
 
-Rows only ever arrive, so a bucket's rebuilt rows supersede its old ones. Progress is checkpointed
+New files must appear whole (written elsewhere and moved into the folder), as for any file
+stream. Rows only ever arrive, so a bucket's rebuilt rows supersede its old ones. Progress is checkpointed
 by Structured Streaming; a restart replays at most the last batch, which the idempotent writes
 absorb, so nothing is lost or repeated. The number of buckets bounds both the work per batch and
 the number of sink partitions; it is a parameter.
