@@ -106,7 +106,8 @@ def test_member_name_clash_is_an_error(spark, tmp_path):
         [
             ("s3a://bucket/raw/zipped/lote/2021.zip", zipped({"2021Atracacao.txt": "IDAtracacao\n1\n"})),
             ("s3a://bucket/raw/zipped/lote/2022.zip", zipped({"2021Atracacao.txt": "IDAtracacao\n2\n",
-                                                              "2022Carga.txt": "IDCarga\n3\n"})),
+                                                              "2022Carga.txt": "IDCarga\n3\n",
+                                                              "notas/": ""})),
             ("s3a://bucket/raw/zipped/lote/2023.ZIP", b"not a zip"),
         ],
         "path string, content binary",
@@ -119,9 +120,10 @@ def test_member_name_clash_is_an_error(spark, tmp_path):
         ("2021.zip", "2021Atracacao.txt", "error"),
         ("2022.zip", "2021Atracacao.txt", "error"),
         ("2022.zip", "2022Carga.txt", "ok"),
+        ("2022.zip", "notas/", "ok"),
         ("2023.ZIP", None, "error"),
     ]
-    assert os.listdir(tmp_path / "raw" / "lote") == ["2022Carga.txt"]
+    assert sorted(os.listdir(tmp_path / "raw" / "lote")) == ["2022Carga.txt", "notas"]
 
 
 def test_header_check_flags_drift(spark, folder):
