@@ -45,6 +45,8 @@ from portlake.schemas import (
 from portlake.sources.tables import type_feed
 
 DEFAULT_BUCKETS = 16
+# The cargo sink is partitioned by period as well as bucket, so fewer buckets keep its files larger.
+CARGO_BUCKETS = 8
 # Layout of the landed state and sinks; a change starts streams on fresh state and checkpoints.
 STATE_VERSION = 2
 BUCKET = "bucket"
@@ -160,7 +162,7 @@ def berthing_fact_stream(state: str, sink: str, buckets: int = DEFAULT_BUCKETS,
 
 
 def cargo_fact_stream(berthing_fact: DataFrame, state: str, sink: str,
-                      buckets: int = DEFAULT_BUCKETS) -> BucketedStream:
+                      buckets: int = CARGO_BUCKETS) -> BucketedStream:
     """Cargo and container items, keyed by cargo, rebuilt into the cargo fact against a berthing fact."""
     def build(cargo: DataFrame, items: DataFrame) -> DataFrame:
         return fact_ops.cargo_fact(cargo, berthing_fact, items)
