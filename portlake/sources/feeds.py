@@ -1,7 +1,8 @@
 """Reading the raw yearly feed files of the raw zone.
 
 Files are headed, ``;``-separated UTF-8 text; a byte-order mark and CRLF line ends need no
-handling, fields may be double-quoted and empty fields are null. Columns are matched by header
+handling, fields may be double-quoted (a quote inside doubled, backslashes literal) and empty
+fields are null. Columns are matched by header
 name, never position: the header of every file is known from the archive listing, files are
 grouped by header (a handful of layouts, so the grouping is small metadata), each group is read
 by Spark's splittable CSV reader with a positional all-text schema, and the groups are united by
@@ -38,6 +39,7 @@ def read_feed_group(spark: SparkSession, paths: list[str], header: list[str], fe
         .option("sep", ";")
         .option("header", True)
         .option("quote", '"')
+        .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .csv(paths)

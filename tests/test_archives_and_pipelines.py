@@ -229,12 +229,14 @@ def test_raw_reader_aligns_headers_and_never_raises(spark, tmp_path):
         "\ufeffCDTUP;IDAtracacao;Extra;Ano;Berço\r\n"
         'BRA;1;x;2023;"Cais; norte"\r\n'
         "BRB; 2 ;y;99999999999;\r\n"
-        "BRC;x;z;20a3;Cais 3\r\n".encode("utf-8"))
+        "BRC;x;z;20a3;Cais 3\r\n"
+        'BRD;4;w;2023;"Cais ""velho"" \\ sul"\r\n'.encode("utf-8"))
     df = read_feed_group(spark, [str(path)], ["CDTUP", "IDAtracacao", "Extra", "Ano", "Berço"], BERTHINGS)
     rows = [(r.id_atracacao, r.arquivo, r.cdtup, r.ano, r.berco, r.uf) for r in df.collect()]
     assert rows == [
         (1, "2023Atracacao.txt", "BRA", 2023, "Cais; norte", None),
         (2, "2023Atracacao.txt", "BRB", None, None, None),
         (None, "2023Atracacao.txt", "BRC", None, "Cais 3", None),
+        (4, "2023Atracacao.txt", "BRD", 2023, 'Cais "velho" \\ sul', None),
     ]
     assert df.columns == BERTHINGS.landed_names()
