@@ -95,3 +95,28 @@ def test_random_feeds_match_sql(spark, tmp_path_factory, b, t, c, i):
     ]
     for job, sql in checks:
         assert_same_rows(job(spark, folder).collect(), con.execute(sql).fetchall())
+
+
+FIELD = st.text(alphabet=st.sampled_from(list("ab ;\"\\çÃ,.-0")), max_size=8)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(FIELD, FIELD, FIELD), min_size=1, max_size=12), st.booleans(), st.booleans())
+def test_raw_reader_matches_python_csv(spark, tmp_path_factory, rows, bom, crlf):
+    import csv
+    import io
+
+    from portlake.sources.feeds import read_feed_group
+
+    header = ["CDTUP", "Berço", "UF"]
+    buf = io.StringIO(newline="")
+    writer = csv.writer(buf, delimiter=";", quotechar='"', lineterminator="\r\n" if crlf else "\n")
+    writer.writerow(header)
+    # Rows of made-up text; a lone empty first field would read as an empty line, so it is padded.
+    data = [(a or "x", b, c) for a, b, c in rows]
+    writer.writerows(data)
+    path = tmp_path_factory.mktemp("csv") / "2021Atracacao.txt"
+    path.write_bytes((("\ufeff" if bom else "") + buf.getvalue()).encode("utf-8"))
+    got = [(r.cdtup, r.berco, r.uf) for r in read_feed_group(spark, [str(path)], header, BERTHINGS).collect()]
+    expected = [tuple(v if v != "" else None for v in rec) for rec in data]
+    assert got == expected
