@@ -49,18 +49,28 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
+# Most repeated-row hashes that are broadcast to pre-filter candidate rows (8 bytes each).
+DUPLICATE_HASH_BROADCAST_LIMIT = 2_000_000
+
+
+def duplicate_rows(raw: DataFrame, table_name: str,
+                   broadcast_limit: int = DUPLICATE_HASH_BROADCAST_LIMIT) -> DataFrame:
     """Distinct full rows occurring twice or more, with their copy count.
 
-    A 64-bit hash of each row is counted first, which shuffles only the hashes; the rows whose hash
-    repeats are then grouped on their full content, so the result is exact (nulls equal nulls)
-    whatever the hash collisions. Both aggregations combine map-side, so a row repeated very many
-    times never concentrates in one task.
+    A 64-bit hash of every row is counted first (one partial and final aggregate that shuffles
+    only hashes). When the repeated hashes number at most ``broadcast_limit``, they are broadcast
+    and only rows carrying one are grouped on their full content; otherwise every row is grouped.
+    Either way the full-row grouping is exact (nulls equal nulls, whatever the hash collisions)
+    and combines copies map-side, so a row copied very many times never concentrates in one task.
+    This runs one small counting job when called.
     """
+    key = raw.columns[0]
     hashed = raw.select("*", _row_hash(raw).alias("__h"))
     repeated = hashed.groupBy("__h").count().where(F.col("count") >= 2).select("__h")
-    candidates = filter_join(hashed, repeated, "__h", "left_semi").drop("__h")
-    key = raw.columns[0]
+    if repeated.count() <= broadcast_limit:
+        candidates = hashed.join(F.broadcast(repeated), "__h", "left_semi").drop("__h")
+    else:
+        candidates = raw
     return (
         candidates.groupBy(*raw.columns).count()
         .where(F.col("count") >= 2)

@@ -81,3 +81,10 @@ def test_berth_occupancy_splits_calls_at_month_ends(spark):
     got = {(r.id_berco, r.mes): (r.calls, r.occupied_hours, r.occupancy)
            for r in analytics.berth_occupancy_by_month(fact).collect()}
     assert got == {("B1", 1): (1, 12.0, 12 / 744), ("B1", 2): (2, 12.0 + 19 * 24, (12 + 19 * 24) / 672)}
+
+
+def test_duplicates_without_the_broadcast_filter(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    raw = jobs.raw_feed(spark, folder, jobs.CARGO)
+    both = [sorted(tuple(r) for r in quality.duplicate_rows(raw, "carga", limit).collect()) for limit in (0, 10**9)]
+    assert both[0] == both[1] and both[0]
