@@ -62,11 +62,15 @@ def duplicate_rows(raw: DataFrame, table_name: str,
     and only rows carrying one are grouped on their full content; otherwise every row is grouped.
     Either way the full-row grouping is exact (nulls equal nulls, whatever the hash collisions)
     and combines copies map-side, so a row copied very many times never concentrates in one task.
-    This runs one small counting job when called.
+    This runs the hash count when called, keeping its small result in the checkpoint folder.
     """
     key = raw.columns[0]
     hashed = raw.select("*", _row_hash(raw).alias("__h"))
     repeated = hashed.groupBy("__h").count().where(F.col("count") >= 2).select("__h")
+    if raw.sparkSession.sparkContext.getCheckpointDir():
+        # Materialised once in the shared checkpoint folder: the size check and the broadcast both
+        # read it, and its lineage is cut.
+        repeated = repeated.checkpoint(eager=True)
     if repeated.count() <= broadcast_limit:
         candidates = hashed.join(F.broadcast(repeated), "__h", "left_semi").drop("__h")
     else:
