@@ -64,9 +64,6 @@ class Feed:
     def headers(self) -> list[str]:
         return [c.header for c in self.columns]
 
-    def by_header(self) -> dict[str, str]:
-        return {c.header: c.name for c in self.columns}
-
     def columns_of(self, kind: str) -> list[str]:
         return [c.name for c in self.columns if c.kind == kind]
 
@@ -81,10 +78,6 @@ class Feed:
         names = self.landed_names() if with_file else self.names
         return T.StructType([T.StructField(n, types[n], True) for n in names])
 
-    def file_pattern(self) -> str:
-        """Glob of the feed's yearly files: four digits then the suffix."""
-        return "[0-9][0-9][0-9][0-9]" + self.file_suffix
-
     def file_regex(self) -> str:
         return "^[0-9]{4}" + self.file_suffix.replace(".", r"\.") + "$"
 
@@ -189,7 +182,6 @@ CONTAINER_ITEMS = Feed(
 )
 
 FEEDS = (BERTHINGS, BERTHING_TIMES, CARGO, CONTAINER_ITEMS)
-FEEDS_BY_NAME = {f.name: f for f in FEEDS}
 
 # Durations of the times feed and the fact columns they become, in order.
 DURATIONS = (
