@@ -240,3 +240,25 @@ def test_raw_reader_aligns_headers_and_never_raises(spark, tmp_path):
         (4, "2023Atracacao.txt", "BRD", 2023, 'Cais "velho" \\ sul', None),
     ]
     assert df.columns == BERTHINGS.landed_names()
+
+
+def test_refresh_after_a_year_is_republished(spark, tmp_path):
+    from tests.golden import BERTHING_ROWS, golden_tables
+    from tests.helpers import write_tables
+
+    folder = write_tables(str(tmp_path / "landed"), golden_tables())
+    jobs.refresh_facts(spark, folder).collect()
+    # Republish 2021 with one berthing corrected and one added (made-up rows for the test).
+    changed = [dict(r) for r in BERTHING_ROWS]
+    changed[0]["data_inicio_operacao"] = "06/04/2021 10:00:00"
+    changed.append(dict(changed[1], id_atracacao=12, data_inicio_operacao="07/07/2021 07:00:00"))
+    from portlake.schemas import BERTHINGS
+    from tests.golden import _table
+
+    write_tables(folder, {"atracacao": _table(BERTHINGS, changed)})
+    counts = dict(tuple(r) for r in jobs.refresh_facts(spark, folder).collect())
+    lake = lake_for(spark, folder, "refresh")
+    assert_same_rows(spark.read.parquet(lake.berthing_fact).collect(), jobs.build_berthing_fact(spark, folder).collect())
+    stored_cargo = spark.read.parquet(lake.cargo_fact).select(*jobs.build_cargo_fact(spark, folder).columns)
+    assert_same_rows(stored_cargo.collect(), jobs.build_cargo_fact(spark, folder).collect())
+    assert counts["atracacao_fato"] == 11
