@@ -117,3 +117,38 @@ def test_plans_stay_in_the_jvm(spark, data_root):
     report = jobs.monthly_locality_report(spark, folder)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ano), GreaterThanOrEqual(ano,2021), LessThanOrEqual(ano,2023)]" in plan
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _subtree_has(node, predicate) -> bool:
+    return predicate(node) or any(_subtree_has(c, predicate) for c in _children(node))
+
+
+def _count(node, predicate) -> int:
+    return int(predicate(node)) + sum(_count(c, predicate) for c in _children(node))
+
+
+def test_wide_cargo_rows_are_exchanged_once(spark, data_root):
+    import os
+
+    from portlake.plans import jobs
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.build_cargo_fact(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    def wide_cargo_scan(n):
+        return n.nodeName().startswith("Scan") and "origem#" in n.simpleString(1000)
+
+    def exchange_over_wide_scan(n):
+        return "Exchange" in n.nodeName() and _subtree_has(n, wide_cargo_scan)
+
+    assert _count(plan, wide_cargo_scan) == 1
+    assert _count(plan, exchange_over_wide_scan) == 1
