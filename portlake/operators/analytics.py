@@ -366,3 +366,46 @@ SELECT cdtup, id_berco, ano, mes, count(*) AS calls, sum(hours) AS occupied_hour
        sum(hours) / max(month_hours) AS occupancy
 FROM h WHERE hours > 0 GROUP BY 1, 2, 3, 4
 """)
+
+
+def navigation_mix_by_port_year(typed_cargo: DataFrame, fact: DataFrame) -> DataFrame:
+    """Cargo count, gross tonnage and tonnage share per navigation type, port and operation year.
+
+    Each distinct cargo key counts once per group with its largest gross weight there; item rows
+    only repeat a cargo inside its group, so they are not joined. The share divides by the
+    port-year total over the few navigation types of that port and year (a window over the
+    aggregated rows); it is null when the port-year has no weight.
+    """
+    rows = left_join_null_spread(
+        typed_cargo.select("id_carga", "id_atracacao", "tipo_navegacao", "vl_peso_carga_bruta"),
+        berthing_periods(fact),
+        "id_atracacao",
+        spread=["id_carga"],
+    ).where(F.col("porto_atracacao").isNotNull() & F.col("ano_data_inicio_operacao").isNotNull())
+    per_cargo = rows.groupBy(
+        "porto_atracacao", F.col("ano_data_inicio_operacao").alias("ano"), "tipo_navegacao", "id_carga"
+    ).agg(F.max("vl_peso_carga_bruta").alias("gross"))
+    totals = per_cargo.groupBy("porto_atracacao", "ano", "tipo_navegacao").agg(
+        F.count("id_carga").alias("cargo_count"), _sum("gross").alias("gross_weight"))
+    port_year = Window.partitionBy("porto_atracacao", "ano")
+    share = F.try_divide(F.col("gross_weight").cast("double"),
+                         F.sum("gross_weight").over(port_year).cast("double"))
+    return totals.select("porto_atracacao", "ano", "tipo_navegacao", "cargo_count", "gross_weight",
+                         share.alias("weight_share"))
+
+
+NAVIGATION_MIX_BY_PORT_YEAR_SQL = _over_cargo_fact("""
+, per AS (
+  SELECT porto_atracacao, ano_data_inicio_operacao AS ano, tipo_navegacao, id_carga,
+         max(vl_peso_carga_bruta) AS g
+  FROM cf WHERE porto_atracacao IS NOT NULL AND ano_data_inicio_operacao IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+t AS (
+  SELECT porto_atracacao, ano, tipo_navegacao, count(id_carga) AS cargo_count,
+         CAST(sum(g) AS DECIMAL(38,6)) AS gross_weight
+  FROM per GROUP BY 1, 2, 3)
+SELECT porto_atracacao, ano, tipo_navegacao, cargo_count, gross_weight,
+       CAST(gross_weight AS DOUBLE) / NULLIF(CAST(sum(gross_weight) OVER (PARTITION BY porto_atracacao, ano) AS DOUBLE), 0)
+         AS weight_share
+FROM t
+""")

@@ -351,3 +351,8 @@ def duration_instant_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 def berth_occupancy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each calendar month each berth was occupied."""
     return analytics.berth_occupancy_by_month(build_berthing_fact(spark, tables_dir))
+
+
+def navigation_mix_by_port_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cargo count, gross tonnage and its share per navigation type, port and operation year."""
+    return analytics.navigation_mix_by_port_year(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))

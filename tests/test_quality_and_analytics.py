@@ -30,6 +30,7 @@ CASES = {
     "vessel_port_sequence": analytics.VESSEL_PORT_SEQUENCE_SQL,
     "duration_instant_mismatch": quality.DURATION_INSTANT_MISMATCH_SQL,
     "berth_occupancy_by_month": analytics.BERTH_OCCUPANCY_BY_MONTH_SQL,
+    "navigation_mix_by_port_year": analytics.NAVIGATION_MIX_BY_PORT_YEAR_SQL,
 }
 
 
