@@ -356,3 +356,8 @@ def berth_occupancy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def navigation_mix_by_port_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cargo count, gross tonnage and its share per navigation type, port and operation year."""
     return analytics.navigation_mix_by_port_year(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))
+
+
+def container_throughput_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Containers and TEU per port, operation month and container state."""
+    return analytics.container_throughput_by_port_month(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))

@@ -31,6 +31,7 @@ CASES = {
     "duration_instant_mismatch": quality.DURATION_INSTANT_MISMATCH_SQL,
     "berth_occupancy_by_month": analytics.BERTH_OCCUPANCY_BY_MONTH_SQL,
     "navigation_mix_by_port_year": analytics.NAVIGATION_MIX_BY_PORT_YEAR_SQL,
+    "container_throughput_by_port_month": analytics.CONTAINER_THROUGHPUT_BY_PORT_MONTH_SQL,
 }
 
 
