@@ -442,3 +442,33 @@ SELECT porto_atracacao, ano, mes, conteiner_estado, count(id_carga) AS container
        CAST(sum(t) AS DECIMAL(38,6)) AS teu
 FROM per GROUP BY 1, 2, 3, 4
 """)
+
+
+def port_wait_trend_by_year(fact: DataFrame) -> DataFrame:
+    """Berthings and mean wait to berth per port and operation year, with the change from the
+    previous calendar year (null when that year has no row or no mean).
+
+    The year-over-year step is a window per port over its yearly rows, one per year, so its groups
+    are bounded by the calendar.
+    """
+    yearly = (
+        fact.where(F.col("porto_atracacao").isNotNull() & F.col("ano_data_inicio_operacao").isNotNull())
+        .groupBy("porto_atracacao", F.col("ano_data_inicio_operacao").alias("ano"))
+        .agg(F.count(F.lit(1)).alias("berthings"), exact_mean("tempo_espera_atracacao").alias("mean_wait"))
+    )
+    by_year = Window.partitionBy("porto_atracacao").orderBy("ano")
+    previous_year = F.lag("ano").over(by_year)
+    previous_mean = F.lag("mean_wait").over(by_year)
+    change = F.when(previous_year == F.col("ano") - 1, F.col("mean_wait") - previous_mean)
+    return yearly.select("porto_atracacao", "ano", "berthings", "mean_wait", change.alias("mean_wait_change"))
+
+
+PORT_WAIT_TREND_BY_YEAR_SQL = _over_berthing_fact("""
+, y AS (
+  SELECT porto_atracacao, ano_data_inicio_operacao AS ano, count(*) AS berthings,
+         CAST(sum(tempo_espera_atracacao) AS DOUBLE) / count(tempo_espera_atracacao) AS mean_wait
+  FROM fact WHERE porto_atracacao IS NOT NULL AND ano_data_inicio_operacao IS NOT NULL GROUP BY 1, 2)
+SELECT porto_atracacao, ano, berthings, mean_wait,
+       CASE WHEN lag(ano) OVER w = ano - 1 THEN mean_wait - lag(mean_wait) OVER w END AS mean_wait_change
+FROM y WINDOW w AS (PARTITION BY porto_atracacao ORDER BY ano)
+""")

@@ -361,3 +361,8 @@ def navigation_mix_by_port_year(spark: SparkSession, tables_dir: str) -> DataFra
 def container_throughput_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Containers and TEU per port, operation month and container state."""
     return analytics.container_throughput_by_port_month(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))
+
+
+def port_wait_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean wait to berth per port and year, with the change from the year before."""
+    return analytics.port_wait_trend_by_year(build_berthing_fact(spark, tables_dir))

@@ -32,6 +32,7 @@ CASES = {
     "berth_occupancy_by_month": analytics.BERTH_OCCUPANCY_BY_MONTH_SQL,
     "navigation_mix_by_port_year": analytics.NAVIGATION_MIX_BY_PORT_YEAR_SQL,
     "container_throughput_by_port_month": analytics.CONTAINER_THROUGHPUT_BY_PORT_MONTH_SQL,
+    "port_wait_trend_by_year": analytics.PORT_WAIT_TREND_BY_YEAR_SQL,
 }
 
 
