@@ -25,15 +25,15 @@ def _length_without(pattern: str, text: str = "text") -> Column:
 def repeated_words(words: str) -> Column:
     """How many words of an array lie in three-word windows that occur more than once in it.
 
-    Each window becomes one number: its hash above, its place in the bits that the array's length needs. Sorting
-    brings equal windows together, so the cost stays near the number of words. `words` names a column.
+    Windows are compared by 64-bit hashes. If two agree, each window becomes one number, its hash above and its place
+    in the bits that the array's length needs; sorting brings equal windows together, so the cost stays near the
+    number of words. `words` names a column.
     """
     # One-element arrays name a value, so that it is computed once for all its uses.
     named = lambda value, use: F.transform(F.array(value), use)[0]
 
-    def numbered(room: Column) -> Column:
-        window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.sort_array(F.transform(F.sequence(F.lit(0).cast("long"), F.size(words).cast("long") - 3), lambda i: window(i.cast("int")).bitwiseAND(-room).bitwiseOR(i)))
+    def numbered(hashes: Column, room: Column) -> Column:
+        return F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(-room).bitwiseOR(i.cast("long"))))
 
     def starts(windows: Column, room: Column) -> Column:
         twins = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), lambda i: F.get(windows, i).bitwiseXOR(F.get(windows, i - 1)).between(0, room - 1))
@@ -44,9 +44,13 @@ def repeated_words(words: str) -> Column:
         new = F.transform(positions, lambda p, i: F.least(F.lit(3), p - F.coalesce(F.get(positions, i - 1), p - 3)))
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    room = F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long")
-    found = named(room, lambda room: named(numbered(room), lambda windows: named(starts(windows, room), covered)))
-    return F.when(F.size(words) > 3, found).otherwise(F.lit(0).cast("long"))
+    def counted(hashes: Column) -> Column:
+        room = F.pow(F.lit(2), F.length(F.bin(F.size(hashes)))).cast("long")
+        found = named(room, lambda room: named(numbered(hashes, room), lambda windows: named(starts(windows, room), covered)))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), found).otherwise(F.lit(0).cast("long"))
+
+    starting = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+    return named(F.transform(starting, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), counted)
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -115,9 +119,7 @@ def judge_quality(docs: DataFrame, references: dict[str, dict], most_class_dista
     total = F.greatest(F.col("n_chars_all"), F.lit(1))
     counted = counted.withColumn("_classes", F.array(*((c / total).cast("double") for c in _class_counts())))
     vocabulary = sorted({word for r in references.values() for word in r["words"]})
-    known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
-    short = F.filter("words", lambda w: F.length(w) <= max(map(len, vocabulary), default=0))
-    counted = counted.withColumn("_common", F.filter(short, lambda w: F.array_contains(known, w)))
+    counted = counted.withColumn("_common", F.filter("words", lambda w: w.isin(vocabulary)))
     count = F.greatest(F.size("words"), F.lit(1))
     counted = counted.withColumn("_uses", F.array(*(((F.size("_common") - F.size(F.array_remove("_common", F.lit(word)))) / count).cast("double") for word in vocabulary)))
     # The last bin of a language's words is all other words.
