@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from portlake.plans.lake import shared_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without reserving some MB for each of its many small files.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str = "text") -> Column:
@@ -47,13 +50,15 @@ def stream_groups(spark: SparkSession, arrivals: str, schema: str, state: str, f
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         sink = _groups(reader.parquet(arrivals), "digest").writeStream.outputMode("update").format("noop")
         sink.option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.format("statestore").load(state).select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("group_size"))
 
 
