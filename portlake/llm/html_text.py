@@ -139,17 +139,19 @@ def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float =
     return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")).filter(F.size("template") > 0)
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, parts: int = 32) -> DataFrame:
     """All rows and columns of `pages` (url, html) with text, the page's main text; empty if there is none.
 
     Blocks are joined by a line break. A null html gives an empty text, and pages with a null url count as one host.
-    A column named text is replaced. Repeated pages are extracted each.
+    A column named text is replaced. Repeated pages are extracted each. Each host's pages are dealt over `parts`, so that one
+    host with most of them is no burden to a single task.
     """
-    pages = pages.withColumn("_host", url_host("url"))
+    pages = pages.withColumns({"_host": url_host("url"), "_part": F.pmod(F.xxhash64("url", F.length("html")), F.lit(parts))})
     templates = host_templates(pages.select(F.col("_host").alias("host"), "url", "html")).withColumnRenamed("host", "_host").checkpoint()
+    templates = templates.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     @F.arrow_udf("string")
     def extracted(page: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(p or "", set(t or ())) for p, t in zip(page.to_pylist(), template.to_pylist(), strict=True)], pa.string())
 
-    return pages.join(templates, "_host", "left").withColumn("text", extracted("html", "template")).drop("_host", "template")
+    return pages.join(templates, ["_host", "_part"], "left").withColumn("text", extracted("html", "template")).drop("_host", "_part", "template")

@@ -36,9 +36,9 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float =
     so_far, everything = by_stop.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     left = F.sum("source_size").over(everything) - most * F.coalesce(F.sum("source_size").over(so_far), F.lit(0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(so_far), F.lit(0.0))
-    levels = weighted.withColumn("level", left / open_weight)
+    levels = weighted.withColumns({"level": left / open_weight, "stop": F.row_number().over(by_stop)})
     stops = F.col("level") * F.col("weight") >= most * F.col("source_size")
-    level = F.min(F.when(~stops, F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everything)["level"]
+    level = F.min(F.when(~stops, F.struct("stop", "level"))).over(everything)["level"]
     target = F.when(stops | level.isNull(), most * F.col("source_size")).otherwise(level * F.col("weight"))
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 

@@ -38,8 +38,9 @@ def shingle_weights(words: np.ndarray, ends: np.ndarray, width: int) -> tuple[np
     texts = np.repeat(np.arange(len(counts)), counts)
     left = np.repeat(ends[1:], counts) - np.arange(len(words))  # words from here to the text's end
     runs = np.zeros(len(words), np.uint64)
-    for i in range(width):
-        runs[: len(words) - i or None] += np.where(left[: len(words) - i or None] > i, words[i:] * factors[i], np.uint64(0))
+    for i in range(min(width, len(words))):
+        many = len(words) - i
+        runs[:many] += np.where(left[:many] > i, words[i:] * factors[i], np.uint64(0))
     first = np.zeros(len(words), bool)
     first[ends[:-1][counts > 0]] = True
     whole = (left >= width) | (first & (left < width))
