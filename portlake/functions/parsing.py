@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from portlake.schemas import DECIMAL
 
-INSTANT_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+INSTANT_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # The fraction may carry any number of trailing zeros but at most six significant digits, so the
 # shape alone decides exactness of the fraction; the cast decides the integer part.
-NUMBER_SHAPE = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]{1,6}0*)?$"
+NUMBER_SHAPE = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]{1,6}0*)?\z"
 WHITE_SPACE = " \t\n\r\f\x0b"
 KEY_SHAPE = r"^[+-]?[0-9]+$"
 
@@ -84,7 +84,7 @@ def url_file_name(c: Column | str) -> Column:
 # expressions above against an independent engine. ``{0}`` marks the column; fill it in with
 # ``rule_sql``.
 INSTANT_RULE_SQL = (
-    "(CASE WHEN regexp_full_match({0}, '" + INSTANT_SHAPE[1:-1] + "') "
+    "(CASE WHEN regexp_full_match({0}, '" + INSTANT_SHAPE[1:-2] + "') "
     "THEN try_strptime({0}, '%d/%m/%Y %H:%M:%S') END)"
 )
 NUMBER_RULE_SQL = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from portlake.functions.parsing import format_instant
 from portlake.functions.rules import effective_commodity, net_weight, operation_period
-from portlake.operators.joins import left_join_null_spread, null_safe_match
+from portlake.operators.joins import left_join_null_spread
 from portlake.schemas import (
     BERTHING_FACT_COLUMNS,
     CARGO_FACT_COLUMNS,
@@ -110,24 +110,6 @@ def project_cargo_fact(joined: DataFrame, legacy_names: bool = False) -> DataFra
     return joined.select(*cols)
 
 
-def period_skeleton(cargo: DataFrame, fact: DataFrame) -> DataFrame:
-    """Periods of every distinct (cargo key, berthing key) pair: one row per matching berthing-fact
-    row, or one row of nulls. Narrow, so the join on the berthing key, where a hot berthing is
-    split by AQE, moves two keys per pair instead of whole cargo rows."""
-    pairs = cargo.select("id_carga", "id_atracacao").distinct()
-    return left_join_null_spread(pairs, berthing_periods(fact), "id_atracacao", spread=["id_carga"])
-
-
-_CID_NULL = "__cid_null"
-_CID = "__cid"
-
-
-def _by_cargo_key(df: DataFrame) -> DataFrame:
-    """``df`` with a two-part cargo key (null flag, key) that never matches a null key by value."""
-    k = F.col("id_carga")
-    return df.select("*", k.isNull().alias(_CID_NULL), F.coalesce(k, F.lit(0)).alias(_CID))
-
-
 def cargo_fact(
     cargo: DataFrame,
     fact: DataFrame,
@@ -136,25 +118,10 @@ def cargo_fact(
 ) -> DataFrame:
     """``carga_fato`` from typed cargo, the berthing fact and typed container items.
 
-    Wide cargo rows are exchanged once, on the cargo key: both the period lookup (a narrow
-    skeleton already resolved on the berthing key) and the item fan-out join on it, so the two
-    sort-merge joins share one partitioning. A cargo row takes the skeleton rows of its own
-    berthing key (null-safe), then one row per item; a missing side contributes nulls once.
+    A cargo row takes the period of its berthing, then gives one row per item. Both joins have an exchange on either side,
+    so AQE can split a hot berthing and a hot cargo key.
     """
-    skeleton = _by_cargo_key(period_skeleton(cargo, fact)).withColumnRenamed("id_atracacao", "__k")
-    skeleton = skeleton.drop("id_carga")
-    wide = _by_cargo_key(cargo)
-    same_berthing = null_safe_match(wide["id_atracacao"], skeleton["__k"])
-    with_period = wide.join(
-        skeleton,
-        (wide[_CID_NULL] == skeleton[_CID_NULL]) & (wide[_CID] == skeleton[_CID]) & same_berthing,
-        "left",
-    ).select(wide["*"], *[skeleton[c] for c in (*PERIOD_COLUMNS, "porto_atracacao", "sguf")])
-    item_cols = items.where(F.col("id_carga").isNotNull()).select(
-        F.col("id_carga").isNull().alias(_CID_NULL), F.col("id_carga").alias(_CID),
-        "cd_mercadoria_conteinerizada", "vl_peso_carga_conteinerizada")
-    joined = with_period.join(item_cols, [_CID_NULL, _CID], "left")
-    return project_cargo_fact(joined, legacy_names)
+    return project_cargo_fact(join_cargo_items(join_cargo_berthing(cargo, fact), items), legacy_names)
 
 
 def _berthing_fact_sql() -> str:

@@ -62,18 +62,7 @@ def filter_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFr
         raise ValueError(f"filter_join supports left_semi and left_anti, not {how}")
     k = F.col(key)
     l2 = left.select("*", k.isNull().alias(_NULL_FLAG), k.alias(_JOIN_KEY))
-    r2 = right.where(F.col(key).isNotNull()).select(
-        F.col(key).isNull().alias(_NULL_FLAG), F.col(key).alias(_JOIN_KEY)).distinct()
+    # Repeats are removed on the bare key, before the flag: done after it, they would leave the right side partitioned for the join.
+    r2 = right.select(key).where(F.col(key).isNotNull()).distinct().select(
+        F.col(key).isNull().alias(_NULL_FLAG), F.col(key).alias(_JOIN_KEY))
     return l2.join(r2, [_NULL_FLAG, _JOIN_KEY], how).select(*[l2[c] for c in left.columns])
-
-
-def null_safe_match(a: F.Column, b: F.Column) -> F.Column:
-    """``a <=> b`` (equal, or both null) written so that Spark keeps it a join condition.
-
-    Spark turns any equality between one side's and the other side's expressions into a join key,
-    which changes the exchange the join needs. This form compares expressions of both sides at
-    once, so a join can stay keyed on other columns and share their partitioning.
-    """
-    values_agree = F.coalesce(F.greatest(a, b) == F.least(a, b), F.lit(True))
-    both_or_neither_null = (a.isNull().cast("int") + b.isNull().cast("int")) != F.lit(1)
-    return values_agree & both_or_neither_null

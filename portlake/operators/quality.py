@@ -45,40 +45,16 @@ def invalid_values_quarantine(raws: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _row_hash(df: DataFrame) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
-# Most repeated-row hashes that are broadcast to pre-filter candidate rows (8 bytes each).
-DUPLICATE_HASH_BROADCAST_LIMIT = 2_000_000
-
-
-def duplicate_rows(raw: DataFrame, table_name: str,
-                   broadcast_limit: int = DUPLICATE_HASH_BROADCAST_LIMIT) -> DataFrame:
+def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """Distinct full rows occurring twice or more, with their copy count.
 
-    A 64-bit hash of every row is counted first (one partial and final aggregate that shuffles
-    only hashes). When the repeated hashes number at most ``broadcast_limit``, they are broadcast
-    and only rows carrying one are grouped on their full content; otherwise every row is grouped.
-    Either way the full-row grouping is exact (nulls equal nulls, whatever the hash collisions)
-    and combines copies map-side, so a row copied very many times never concentrates in one task.
-    This runs the hash count when called, keeping its small result in the checkpoint folder.
+    Rows are grouped on their full content (nulls equal nulls). Copies are combined in each task before the
+    shuffle, so a row copied very many times never concentrates in one task.
     """
-    key = raw.columns[0]
-    hashed = raw.select("*", _row_hash(raw).alias("__h"))
-    repeated = hashed.groupBy("__h").count().where(F.col("count") >= 2).select("__h")
-    if raw.sparkSession.sparkContext.getCheckpointDir():
-        # Materialised once in the shared checkpoint folder: the size check and the broadcast both
-        # read it, and its lineage is cut.
-        repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= broadcast_limit:
-        candidates = hashed.join(F.broadcast(repeated), "__h", "left_semi").drop("__h")
-    else:
-        candidates = raw
     return (
-        candidates.groupBy(*raw.columns).count()
+        raw.groupBy(*raw.columns).count()
         .where(F.col("count") >= 2)
-        .select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
+        .select(F.lit(table_name).alias("table_name"), F.col(raw.columns[0]).cast("bigint").alias("row_key"),
                 F.col("count").alias("copies"))
     )
 

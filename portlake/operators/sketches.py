@@ -36,6 +36,19 @@ def approx_wait_quantiles(fact: DataFrame, years: Sequence[int] = REPORT_YEARS,
     )
 
 
+def port_wait_p90_by_year(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Mean and approximate 90th percentile of wait to berth per port and operation year.
+
+    The percentile occurs in its group and its rank is off by at most ``n / accuracy``. Groups without a wait have nulls.
+    """
+    wait = F.col("tempo_espera_atracacao")
+    return fact.groupBy("porto_atracacao", F.col("ano_data_inicio_operacao").alias("ano")).agg(
+        F.count(wait).alias("n_values"),
+        (F.sum(wait).cast("double") / F.nullif(F.count(wait), F.lit(0))).alias("mean_wait"),
+        F.percentile_approx(wait.cast("double"), 0.9, accuracy).alias("p90_wait"),
+    )
+
+
 def approx_distinct_vessels_by_port(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Berthings and an estimate of distinct vessels per port and berthing year."""
     imo = F.col("numero_imo")

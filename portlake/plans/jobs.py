@@ -122,8 +122,8 @@ def read_cargo_month(spark: SparkSession, path: str, year: int, month: int) -> D
 
 
 def cargo_fact_month_read(spark: SparkSession, tables_dir: str, year: int = 2022, month: int = 6) -> DataFrame:
-    """Store the cargo fact, then read back June 2022 by partition pruning."""
-    path = lake_for(spark, tables_dir).cargo_fact
+    """Store the cargo fact, then read back June 2022 by partition pruning. The copy is its own: frames over other copies stay valid."""
+    path = lake_for(spark, tables_dir, "months").cargo_fact
     sink_parquet_partitioned(build_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
     return read_cargo_month(spark, path, year, month)
 
@@ -238,6 +238,11 @@ def approx_wait_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_wait_quantiles(build_berthing_fact(spark, tables_dir))
 
 
+def port_wait_p90_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and approximate 90th percentile of wait to berth per port and operation year."""
+    return sketches.port_wait_p90_by_year(build_berthing_fact(spark, tables_dir))
+
+
 def approx_distinct_vessels_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct vessels per port and year."""
     return sketches.approx_distinct_vessels_by_port(build_berthing_fact(spark, tables_dir))

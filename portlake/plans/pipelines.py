@@ -73,21 +73,34 @@ def store_cargo_fact(spark: SparkSession, fact: DataFrame, lake: Lake) -> DataFr
     return scan_parquet_partitioned(spark, lake.cargo_fact, cargo_fact_schema())
 
 
-def stored_berthing_fact(spark: SparkSession, lake: Lake) -> DataFrame | None:
+def listing_mark(listing: DataFrame) -> str:
+    """Stands for the archives of a listing: their number and a sum of hashes of path, size and time."""
+    known = [c for c in ("path", "length", "modification_time") if c in listing.columns]
+    row = listing.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*known).cast("decimal(38,0)"))).first()
+    return f"{row[0]} {row[1]}"
+
+
+def _set_mark(spark: SparkSession, lake: Lake, mark: str) -> None:
+    spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode("overwrite").parquet(f"{lake.berthing_fact}-inputs")
+
+
+def stored_berthing_fact(spark: SparkSession, lake: Lake, mark: str) -> DataFrame | None:
+    """The stored berthing fact, if it was written to the end and from the archives that ``mark`` stands for."""
     try:
-        fact = scan_parquet(spark, lake.berthing_fact, berthing_fact_schema())
-        fact.limit(0).collect()
-        return fact
+        marks = spark.read.schema("mark string").parquet(f"{lake.berthing_fact}-inputs").collect()
     except AnalysisException:
         return None
+    return scan_parquet(spark, lake.berthing_fact, berthing_fact_schema()) if [r.mark for r in marks] == [mark] else None
 
 
-def _berthing_from(spark: SparkSession, members: DataFrame, lake: Lake, jdbc: JdbcTarget | None) -> DataFrame:
+def _berthing_from(spark: SparkSession, members: DataFrame, lake: Lake, jdbc: JdbcTarget | None, mark: str) -> DataFrame:
     fact = fact_ops.berthing_fact(
         read_expanded_feed(spark, members, lake, BERTHINGS),
         read_expanded_feed(spark, members, lake, BERTHING_TIMES),
     )
+    _set_mark(spark, lake, "")  # a write that stops midway leaves no valid mark
     stored = store_berthing_fact(spark, fact, lake)
+    _set_mark(spark, lake, mark)
     if jdbc is not None:
         jdbc.load(stored, jdbc.berthing_table, "append")
     return stored
@@ -108,19 +121,19 @@ def _cargo_from(spark: SparkSession, members: DataFrame, lake: Lake, berthing: D
 
 def run_berthing(spark: SparkSession, listing: DataFrame, lake: Lake, jdbc: JdbcTarget | None = None) -> DataFrame:
     """Archives to the stored berthing fact (and its database copy); returns the stored fact."""
-    return _berthing_from(spark, expand_archives(spark, listing, lake), lake, jdbc)
+    return _berthing_from(spark, expand_archives(spark, listing, lake), lake, jdbc, listing_mark(listing))
 
 
 def run_cargo(spark: SparkSession, listing: DataFrame, lake: Lake, jdbc: JdbcTarget | None = None) -> DataFrame:
     """Archives to the stored cargo fact, joined to the berthing fact stored by the berthing run.
 
-    The stored berthing fact is read back, not rebuilt; when the lake has none yet, the berthing
-    run goes first.
+    The stored berthing fact is read back, not rebuilt; when the lake has none that is complete and from the same
+    archives, the berthing run goes first.
     """
-    members = expand_archives(spark, listing, lake)
-    berthing = stored_berthing_fact(spark, lake)
+    members, mark = expand_archives(spark, listing, lake), listing_mark(listing)
+    berthing = stored_berthing_fact(spark, lake, mark)
     if berthing is None:
-        berthing = _berthing_from(spark, members, lake, jdbc)
+        berthing = _berthing_from(spark, members, lake, jdbc, mark)
     return _cargo_from(spark, members, lake, berthing, jdbc)
 
 
@@ -136,7 +149,7 @@ def fact_counts(berthing: DataFrame, cargo: DataFrame, count_name: str) -> DataF
 def run_full(spark: SparkSession, listing: DataFrame, lake: Lake, jdbc: JdbcTarget | None = None) -> DataFrame:
     """Both facts from one expansion of the archives; returns rows written per fact."""
     members = expand_archives(spark, listing, lake)
-    berthing = _berthing_from(spark, members, lake, jdbc)
+    berthing = _berthing_from(spark, members, lake, jdbc, listing_mark(listing))
     cargo = _cargo_from(spark, members, lake, berthing, jdbc)
     return fact_counts(berthing, cargo, "rows_written")
 
@@ -149,6 +162,7 @@ def refresh_facts(spark: SparkSession, berthings: DataFrame, times: DataFrame, c
     second step starts from a cut lineage. Every write replaces its target whole, so running
     again, or again after a run stopped midway, leaves exactly a first-time build.
     """
+    _set_mark(spark, lake, "")  # this fact comes from feeds, not from an archive listing
     berthing = store_berthing_fact(spark, fact_ops.berthing_fact(berthings, times), lake)
     cargo_fact = store_cargo_fact(spark, fact_ops.cargo_fact(cargo, berthing, items), lake)
     if jdbc is not None:

@@ -22,7 +22,7 @@ def sink_parquet_partitioned(
     partition_cols: Sequence[str],
     block_size: int = ROW_GROUP_BYTES,
 ) -> None:
-    """Replace a Parquet dataset partitioned by ``partition_cols``.
+    """Replace a Parquet dataset partitioned by ``partition_cols``, partitions without new rows too.
 
     A rebalance on the partition columns sends each partition's rows to few writers (few files
     per folder) while letting AQE split an oversized partition, such as the null period, across
@@ -31,6 +31,7 @@ def sink_parquet_partitioned(
     (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("parquet.block.size", block_size)
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -57,7 +57,7 @@ FORCED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2048",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.files.maxPartitionBytes": "4096",
