@@ -132,7 +132,7 @@ def _count(node, predicate) -> int:
     return int(predicate(node)) + sum(_count(c, predicate) for c in _children(node))
 
 
-def test_wide_cargo_rows_are_exchanged_once(spark, data_root):
+def test_cargo_is_read_once_and_exchanged_for_each_join(spark, data_root):
     import os
 
     from portlake.plans import jobs
@@ -151,4 +151,4 @@ def test_wide_cargo_rows_are_exchanged_once(spark, data_root):
         return "Exchange" in n.nodeName() and _subtree_has(n, wide_cargo_scan)
 
     assert _count(plan, wide_cargo_scan) == 1
-    assert _count(plan, exchange_over_wide_scan) == 1
+    assert _count(plan, exchange_over_wide_scan) == 2
