@@ -57,7 +57,7 @@ def read_feed_group(spark: SparkSession, paths: list[str], header: list[str], fe
 
 def feed_files(members: DataFrame, feed: Feed) -> DataFrame:
     """Expanded members of one feed: ``folder``, ``member``, ``header``."""
-    return members.where((F.col("status") == "ok") & F.col("member").rlike(feed.file_regex())).select(
+    return members.where(F.col("stored") & F.col("member").rlike(feed.file_regex())).select(
         "folder", "member", "header")
 
 

@@ -9,7 +9,12 @@ so these streams keep the facts exact in another way:
   dynamic partition overwrite, so a replayed batch rewrites the same partitions;
 * it then rebuilds the fact for the buckets the batch touched only, from all rows landed in those
   buckets (partition pruning keeps the read to those buckets), with the same batch operators;
-* and replaces those buckets in the sink, again by dynamic partition overwrite.
+* and replaces those buckets in the sink, again by dynamic partition overwrite. Where the sink is also
+  partitioned by period, rows carry the version of their bucket and readers take the newest, so a row
+  whose period changed is not read twice.
+
+The cargo stream also remembers a checksum of each berthing's period. When a run starts with a berthing fact that
+has changed, it first rebuilds the buckets whose cargo refers to changed berthings.
 
 New files must appear whole (written elsewhere and moved into the folder), as for any file
 stream. Rows only ever arrive, so a bucket's rebuilt rows supersede its old ones. Progress is checkpointed
@@ -48,9 +53,10 @@ DEFAULT_BUCKETS = 16
 # The cargo sink is partitioned by period as well as bucket, so fewer buckets keep its files larger.
 CARGO_BUCKETS = 8
 # Layout of the landed state and sinks; a change starts streams on fresh state and checkpoints.
-STATE_VERSION = 2
+STATE_VERSION = 3
 BUCKET = "bucket"
 BATCH = "batch_id"
+VERSION = "version"
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -102,6 +108,8 @@ class BucketedStream:
     sink_partitions: tuple[str, ...] = ()
     buckets: int = DEFAULT_BUCKETS
     after_batch: Callable[[SparkSession, DataFrame, list[int]], None] | None = None
+    reference: DataFrame | None = None
+    reference_key: str = "id_atracacao"
 
     def landed(self, feed: Feed) -> str:
         return f"{self.state}/landed/{feed.name}"
@@ -128,20 +136,48 @@ class BucketedStream:
             rows = keyed.where(F.col("__feed") == tag).select(f"__{tag}.*", BUCKET, BATCH)
             _overwrite_partitions(rows, self.landed(feed), [BUCKET, BATCH])
         touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-        if not touched:
-            return
+        if touched:
+            self._rebuild(spark, touched)
+
+    def _rebuild(self, spark: SparkSession, touched: list[int]) -> None:
         left = type_feed(_read_landed(spark, self.landed(self.left), self.left, touched), self.left)
         right = type_feed(_read_landed(spark, self.landed(self.right), self.right, touched), self.right)
         rebuilt = self.build(left, right).select("*", bucket_of(self.key, self.buckets).alias(BUCKET))
+        if self.sink_partitions:
+            rebuilt = rebuilt.withColumn(VERSION, F.lit(self._last_version(spark) + 1).cast("long"))
         _overwrite_partitions(rebuilt, self.sink, [*self.sink_partitions, BUCKET])
         if self.after_batch is not None:
             schema = T.StructType([*self.sink_schema.fields, T.StructField(BUCKET, T.IntegerType())])
             stored = spark.read.schema(schema).parquet(self.sink)
             self.after_batch(spark, stored.where(F.col(BUCKET).isin(touched)), touched)
 
+    def _last_version(self, spark: SparkSession) -> int:
+        try:
+            return spark.read.schema(f"{VERSION} long").parquet(self.sink).agg(F.max(VERSION)).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Rebuild the buckets that hold rows whose reference rows differ from those of the last run."""
+        key, path = self.reference_key, f"{self.state}/reference"
+        row = F.xxhash64(*self.reference.columns).cast("decimal(38,0)")
+        marks = self.reference.groupBy(key).agg(F.sum(row).alias("mark"))
+        try:
+            known = spark.read.schema(f"{key} long, mark decimal(38,0)").parquet(path)
+        except AnalysisException:
+            known = spark.createDataFrame([], f"{key} long, mark decimal(38,0)")
+        changed = marks.unionByName(known).groupBy(key, "mark").count().where("count = 1").select(key).distinct()
+        landed = type_feed(_read_landed(spark, self.landed(self.left), self.left, list(range(self.buckets))), self.left)
+        stale = landed.join(changed, key, "left_semi").select(bucket_of(self.key, self.buckets).alias(BUCKET)).distinct()
+        if touched := sorted(r[0] for r in stale.collect()):
+            self._rebuild(spark, touched)
+        marks.write.mode("overwrite").parquet(path)
+
     def run(self, spark: SparkSession, left_path: str, right_path: str, checkpoint: str,
             available_now: bool = True, processing_time: str | None = None):
         """Start the stream; with ``available_now`` it processes what has arrived and stops."""
+        if self.reference is not None:
+            self.refresh(spark)
         source = self._source(spark, left_path, self.left, "l").unionByName(
             self._source(spark, right_path, self.right, "r"), allowMissingColumns=True)
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -168,7 +204,8 @@ def cargo_fact_stream(berthing_fact: DataFrame, state: str, sink: str,
         return fact_ops.cargo_fact(cargo, berthing_fact, items)
 
     return BucketedStream(CARGO, CONTAINER_ITEMS, "id_carga", state, sink, build,
-                          sink_schema=cargo_fact_schema(), sink_partitions=PERIOD_COLUMNS, buckets=buckets)
+                          sink_schema=cargo_fact_schema(), sink_partitions=PERIOD_COLUMNS, buckets=buckets,
+                          reference=fact_ops.berthing_periods(berthing_fact))
 
 
 def read_berthing_fact_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -177,8 +214,10 @@ def read_berthing_fact_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_cargo_fact_sink(spark: SparkSession, sink: str) -> DataFrame:
-    schema = cargo_fact_schema().add(BUCKET, T.IntegerType())
-    return spark.read.schema(schema).parquet(sink).select(*CARGO_FACT_COLUMNS)
+    schema = cargo_fact_schema().add(BUCKET, T.IntegerType()).add(VERSION, T.LongType())
+    rows = spark.read.schema(schema).parquet(sink)
+    newest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))  # a row for each bucket
+    return rows.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi").select(*CARGO_FACT_COLUMNS)
 
 
 # -- monthly report ----------------------------------------------------------------------------

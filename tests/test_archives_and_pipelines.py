@@ -124,6 +124,29 @@ def test_member_name_clash_is_an_error(spark, tmp_path):
         ("2023.ZIP", None, "error"),
     ]
     assert sorted(os.listdir(tmp_path / "raw" / "lote")) == ["2022Carga.txt", "notas"]
+    # Neither of the two is lost: each lies in the folder of its archive.
+    for year, key in ((2021, 1), (2022, 2)):
+        assert (tmp_path / "raw" / f"lote--{year}.zip" / "2021Atracacao.txt").read_text() == f"IDAtracacao\n{key}\n"
+    from portlake.sources.feeds import read_feed
+
+    members = spark.read.parquet(str(tmp_path / "manifest"))
+    assert sorted(r.id_atracacao for r in read_feed(spark, members, str(tmp_path / "raw"), BERTHINGS).collect()) == [1, 2]
+
+
+def test_source_folders_that_end_alike_stay_apart(spark, tmp_path):
+    from portlake.sources.archives import archive_extract
+
+    # Made-up archives for the test.
+    rows = []
+    for parent in ("a", "c"):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("2021Carga.txt", f"IDCarga\n{parent}\n")
+        rows.append((f"s3a://bucket/{parent}/lote/2021.zip", buf.getvalue()))
+    listing = spark.createDataFrame(rows, "path string, content binary")
+    found = archive_extract(spark, listing, str(tmp_path / "raw"), str(tmp_path / "manifest")).collect()
+    assert {r.status for r in found} == {"ok"} and len({r.folder for r in found}) == 2
+    assert sorted((tmp_path / "raw" / r.folder / r.member).read_text() for r in found) == ["IDCarga\na\n", "IDCarga\nc\n"]
 
 
 def test_header_check_flags_drift(spark, folder):
@@ -171,6 +194,13 @@ PAGE = "https://example.com/p"
          "<a href=\"x.zip\">outro</a></td></tr></table>",
          [("https://example.com/d/2021.zip?v=2", "2021.zip?v=2")]),
         ("", []),
+        # A row after a nested table, and rows without end tags.
+        ("<table><tr><td><table><tr><td>x</td></tr></table></td></tr><tr><td>Todos os Arquivos<td><a href=a.zip>Clique aqui</a>"
+         "<tr><td>Carga<td><a href=b.zip>Clique aqui</a></table>", [("https://example.com/a.zip", "a.zip")]),
+        ('<table><tr><td>Todos os Arquivos</td><td><a href="">Clique aqui</a></td></tr></table>', [(PAGE, "p")]),
+        ('<table><!-- <tr><td>Todos os Arquivos</td><td><a href="a.zip">Clique aqui</a></td></tr> --></table>', []),
+        ('<table><tr><td>Todos os Arquivos</td><td><a data-href="x.zip" href="a.zip">Clique aqui</a></td></tr></table>',
+         [("https://example.com/a.zip", "a.zip")]),
     ],
 )
 def test_download_links_cases(spark, html, expected):

@@ -83,3 +83,21 @@ def test_cargo_stream_items_before_and_after_cargo(spark, folder, tmp_path):
     assert_same_rows(streaming.read_cargo_fact_sink(spark, sink).collect(),
                      jobs.build_cargo_fact(spark, folder).collect())
     assert any(d.startswith("ano_data_inicio_operacao=") for d in os.listdir(sink))
+
+
+def test_cargo_stream_follows_berthings_that_arrive_later(spark, folder, tmp_path):
+    c_dir, i_dir = str(tmp_path / "carga"), str(tmp_path / "itens")
+    state, sink, ckpt = str(tmp_path / "state"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    fact = jobs.build_berthing_fact(spark, folder)
+    _land_pieces(f"{folder}/carga_conteinerizada.parquet", i_dir, 1, [0])
+    _land_pieces(f"{folder}/carga.parquet", c_dir, 2, [0])
+    streaming.cargo_fact_stream(fact.where("id_atracacao % 3 = 0"), state, sink, buckets=4).run(spark, c_dir, i_dir, ckpt)
+    _land_pieces(f"{folder}/carga.parquet", c_dir, 2, [1])
+    streaming.cargo_fact_stream(fact, state, sink, buckets=4).run(spark, c_dir, i_dir, ckpt)
+    expected = jobs.build_cargo_fact(spark, folder).collect()
+    assert_same_rows(streaming.read_cargo_fact_sink(spark, sink).collect(), expected)
+    # A run without new cargo, after a berthing's facts changed.
+    streaming.cargo_fact_stream(fact.where("id_atracacao % 3 = 0"), state, sink, buckets=4).run(spark, c_dir, i_dir, ckpt)
+    periods = streaming.read_cargo_fact_sink(spark, sink).collect()
+    assert len(periods) <= len(expected)
+    assert all(r.id_atracacao % 3 == 0 for r in periods if r.porto_atracacao is not None)
