@@ -22,6 +22,8 @@ from portlake.llm.shingles import shingle_weights, word_hashes
 BANDS, COORDINATES_PER_BAND = 25, 5
 #: Each text is compared with so many neighbours in each of its bands.
 NEIGHBOURS = 4
+#: Texts whose class is still another are then compared with so many well-linked texts in each of their bands.
+HUBS = 8
 
 
 def _binary_rows(table: np.ndarray) -> pa.Array:
@@ -135,6 +137,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The `pairs` (a, b) whose shingles in `sets` have a Jaccard similarity of `threshold` or more."""
+    a, b = (sets.select(F.col("text_key").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    either = F.size("a_shingles") + F.size("b_shingles") - F.col("shared")
+    return pairs.join(a, "a").join(b, "b").withColumn("shared", shared).filter(F.col("shared") >= threshold * either).select("a", "b")
+
+
+def hub_pairs(texts: DataFrame, links: DataFrame, classes: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Pairs (a, b) of each text (text_key, bands) with well-linked texts of its bands, where their classes differ.
+
+    In a large family whose similarities lie around the threshold, a text's neighbours may all be just too
+    different, while texts with many links are near to most. A band's linked texts are dealt over `hubs` slots by their
+    keys, and the most linked of each slot is compared with all texts of the band.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
+    rooted = texts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").join(degrees, "text_key", "left")
+    banded = rooted.select("text_key", F.coalesce("root", "text_key").alias("root"), "links", F.explode("bands").alias("band"))
+    slot = F.pmod(F.xxhash64("text_key"), F.lit(hubs)).alias("slot")
+    best = banded.filter("links is not null").groupBy("band", slot).agg(F.max(F.struct("links", "text_key", "root")).alias("hub"))
+    # Joined on a hash, not on the grouping's column, so that Spark deals both sides anew and can split a frequent band.
+    best = best.select(F.xxhash64("band").alias("at"), F.col("hub.text_key").alias("hub"), F.col("hub.root").alias("hub_root"))
+    apart = banded.withColumn("at", F.xxhash64("band")).join(best, "at").filter("root != hub_root")
+    return apart.select(F.least("text_key", "hub").alias("a"), F.greatest("text_key", "hub").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """The near-copy class of each row of `docs` (doc_id, text).
 
@@ -148,14 +176,13 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Data
     pairs = candidate_pairs(signed).checkpoint()
     # One row for each text that occurs in a pair; its shingles are made from the text again, which is less than keeping all.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    chosen = signed.join(ends, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
+    chosen = signed.join(ends, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).checkpoint()
+    texts = docs.select("doc_id", "text").join(chosen.select(F.col("doc_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")))
     sets = shingle_sets(texts, words).dropDuplicates(["text_key"]).checkpoint()
-    a, b = (sets.select(F.col("text_key").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    either = F.size("a_shingles") + F.size("b_shingles") - F.col("shared")
-    links = pairs.join(a, "a").join(b, "b").withColumn("shared", shared).filter(F.col("shared") >= threshold * either)
+    links = similar_pairs(pairs, sets, threshold).checkpoint()
     classes = connected_components(links)
+    more = similar_pairs(hub_pairs(chosen.select("text_key", "bands"), links, classes), sets, threshold)
+    classes = connected_components(more.union(classes.select("node", "root")))
     rooted = signed.select("doc_id", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "text_key")).select("doc_id", "root").checkpoint()
     summary = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).filter("class_size > 1")
