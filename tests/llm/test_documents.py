@@ -214,3 +214,11 @@ def test_null_and_repeated_keys(spark, operator, per_row):
     data = [(None, text, None), (None, None, "a"), (1, text, "a"), (1, text, "a"), (1, "another text", None), (2, "", "b")]
     found = operator(spark.createDataFrame(data, "doc_id long, text string, source string"))
     assert found.count() == len(data) if per_row else found.count() >= len(data)
+
+
+def test_texts_left_apart_meet_the_most_linked_text_of_their_band(spark):
+    texts = spark.createDataFrame([("a", [7, 1]), ("b", [7, 2]), ("c", [7, 3]), ("d", [7, 4]), ("e", [5, 6])], "text_key string, bands array<long>")
+    links = spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")
+    classes = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "a")], "node string, root string")
+    assert [tuple(r) for r in near_dedup.hub_pairs(texts, links, classes, hubs=1).collect()] == [("b", "d")]
+    assert near_dedup.hub_pairs(texts, links.limit(0), classes.limit(0)).isEmpty()
