@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from portlake.llm.html_text import extract_main_text
+from portlake.llm.html_text import class_orders, extract_main_text
 from portlake.llm.url_rules import judge_urls
 
 RULES = [("com", "/", "allow"), ("Example.com", "/en/", "block"), ("example.com", "/en/a/", "allow"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/es/", "allow")]
@@ -62,5 +62,31 @@ def test_texts_of_the_host_template_are_left_out(spark):
     assert found == {i: f"Story {i}" for i in range(5)} | {9: "Welcome to our site\nStory 9\nAll rights reserved"}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://a.com/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_text_comes_from_the_slots_of_the_template(spark):
+    page = """<div class="menu-{0}"><a href=/>Go to {0}</a></div><article class="post comments-open id-{0}"><h1>Title {0}</h1><p>Share this page</p>
+    <div class="widget"><p>The long story of number {0} is told here</p></div></article><div class="x"><p>Hot {0}</p></div>"""
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i}\nThe long story of number {i} is told here" for i in range(4)]
+
+
+def test_names_are_only_hints(spark):
+    page = '<div class="has-sidebar"><div class="sidebar">Links</div><article class="post comments-open"><p>A story with many words</p></article></div>'
+    assert texts_of(spark, [page]) == ["A story with many words"]
+
+
+def test_classes_keep_their_order_and_nest():
+    sizes = {1: 3, 2: 2}
+    classes = {10: 1, 11: 1, 12: 1, 20: 2, 21: 2}
+    nested = class_orders([10, 20, 21, 20, 21, 11, 12], classes, sizes)
+    assert None not in nested.values()
+    assert class_orders([10, 20, 11, 21, 12], classes, sizes) == {1: nested[1], 2: None}
+    assert class_orders([10, 12, 11], classes, sizes)[1] not in (None, nested[1])
+    assert class_orders([20, 21, 21, 20], classes, sizes) == {2: None}
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
