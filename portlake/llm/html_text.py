@@ -253,7 +253,7 @@ def _dealt(templates: DataFrame, parts: int) -> DataFrame:
 def host_templates(pages: DataFrame, parts: int = 32, least_pages: int = 3, least_share: float = 0.5, least_class: int = 2) -> DataFrame:
     """Each host's template: columns host and template, JSON with the main part's token and all tokens.
 
-    `pages` has host and html. Occurrence vectors are compared by a hash that is summed up page by
+    `pages` has host and html. Copies of a page count once. Occurrence vectors are compared by a hash that is summed up page by
     page, and classes are checked in each page, so a host's pages never meet in one task. A class is valid if it has
     `least_class` tokens or more, occurs in `least_pages` different pages and in `least_share` of
     the host's, has the same order in all of them and nests with the other classes.
@@ -289,7 +289,7 @@ def host_templates(pages: DataFrame, parts: int = 32, least_pages: int = 3, leas
     def main_parts(found: pa.Array) -> pa.Array:
         return pa.array([main_part(s or []) for s in found.to_pylist()], pa.int64())
 
-    seen = pages.select("host", F.xxhash64("html", F.monotonically_increasing_id()).alias("page"), "html").mapInArrow(outlines, "host string, page long, tokens array<long>, inside array<int>, unlinked array<int>")
+    seen = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(outlines, "host string, page long, tokens array<long>, inside array<int>, unlinked array<int>")
     seen = seen.dropDuplicates(["host", "page"]).withColumn("part", F.pmod("page", F.lit(parts).cast("long"))).checkpoint()
     counts = seen.select("host", "page", F.explode("tokens").alias("token")).groupBy("host", "page", "token").agg(F.count("*").alias("count"))
     vectors = counts.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("pages"), (F.max("count") == 1).alias("once")).filter(F.col("pages") >= least_pages)

@@ -78,6 +78,11 @@ def test_names_are_only_hints(spark):
     assert texts_of(spark, [page]) == ["A story with many words"]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<div><p>The same story</p><p>in two parts</p></div>"
+    assert texts_of(spark, [copy] * 4 + ["<p>Another</p>"]) == ["The same story\nin two parts"] * 4 + ["Another"]
+
+
 def test_classes_keep_their_order_and_nest():
     sizes = {1: 3, 2: 2}
     classes = {10: 1, 11: 1, 12: 1, 20: 2, 21: 2}
