@@ -1,15 +1,19 @@
 """Find licence notices in documents by conditional compression.
 
-A block of text compresses far better against the notice it quotes than alone. Lines with licensing
-vocabulary are compressed with each known notice as a raw zstandard dictionary; the notices are
-ranked by how much they save, and the best is accepted when the wording differs in few words.
+A passage compresses far better against the notice it quotes than alone. Around each word of licensing
+vocabulary, the passages nearest to the known notices are looked up, and those that differ in few words are
+compressed with the notice as a raw zstandard dictionary. Of passages that overlap, the one that saves
+most bytes is reported. The text around a passage isn't compressed: it can outweigh what a short notice saves. Only words count, so notices may wrap over commented lines.
 """
 
 from __future__ import annotations
 
-import difflib
+import math
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,66 +42,110 @@ NOTICES = {
     "proprietary": ["All rights reserved. Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
 
-#: A line without any of these words quotes no notice.
-VOCABULARY = r"(?i)licen[cs]|copyright|permission|permitted|rights reserved|public domain|creative commons|CC[ -]?BY|CC0"
+#: A passage without any of these quotes no notice. Phrases may wrap.
+VOCABULARY = r"(?i)licen[cs]|copyright|permission|permitted|rights\W+reserved|public\W+domain|creative\W+commons|CC\W*BY|CC0"
 _VOCABULARY = re.compile(VOCABULARY)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Comment marks that look like words; other marks are no words anyway.
+_MARK = re.compile(r"^[ \t]*(?:dnl|rem)(?=\s)", re.I | re.M)
 #: Every word or number of these that a notice has must be quoted as it is: they tell licences apart.
 _TELLING = re.compile(r"\d|^(?:apache|mit|gnu|lesser|affero|mozilla|bsd|isc|cc|cc0|by(?:-\w+)*|attribution\S*)$")
+#: These words make another licence of the one they are added to.
+_CHANGING = {"lesser", "library", "affero"}
 
 
-def wording_difference(block: str, notice: str) -> tuple[float, int, int] | None:
-    """How the passage of `block` nearest to `notice` differs, in words over the notice's words.
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
 
-    Also returns where the passage starts and ends in `block`. None if a word or number that tells
-    licences apart is missing or replaced.
+
+def nearest_passage(words: list[str], notice: list[str], hit: int) -> tuple[int, int, int] | None:
+    """The passage of `words` around the word `hit` that is nearest to `notice`: missing and added words, start and end.
+
+    None if no passage has all words and numbers that tell licences apart.
     """
-    spans = [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(block)]
-    wanted = [w.lower() for w in _WORD.findall(notice)]
-    matcher = difflib.SequenceMatcher(None, wanted, [s[0] for s in spans], autojunk=False)
-    same = [b for b in matcher.get_matching_blocks() if b.size]
-    quoted = {i for b in same for i in range(b.a, b.a + b.size)}
-    if not same or any(_TELLING.search(w) and i not in quoted for i, w in enumerate(wanted)):
-        return None
-    first, last = same[0].b, same[-1].b + same[-1].size
-    extra = last - first - len(quoted)
-    return (len(wanted) - len(quoted) + extra) / len(wanted), spans[first][1], spans[last - 1][2]
+    missing = [math.inf if _TELLING.search(w) else 1 for w in notice]
+    # For each beginning of the notice: how it differs from the best passage that ends here, and minus that passage's start.
+    row: list[tuple[float, int]] = [(0, 0)]
+    for cost in missing:
+        row.append((row[-1][0] + cost, 0))
+    best: tuple[float, int, int] = (math.inf, 0, 0)
+    for end, word in enumerate(words, 1):
+        added = math.inf if word in _CHANGING else 1
+        above, row = row, [(0, -end)]
+        for i, wanted in enumerate(notice):
+            found = min((above[i + 1][0] + added, above[i + 1][1]), (row[i][0] + missing[i], row[i][1]))
+            row.append(min(found, above[i]) if word == wanted else found)
+        if row[-1][0] < best[0] and -row[-1][1] <= hit < end:
+            best = (row[-1][0], -row[-1][1], end)
+    return None if best[0] == math.inf else (int(best[0]), best[1], best[2])
+
+
+class Quote(NamedTuple):
+    license: str
+    #: Share of the compressed size that knowing the notice saves.
+    saved: float
+    #: Missing and added words over the notice's words.
+    difference: float
+    start: int
+    end: int
 
 
 class NoticeMatcher:
-    """Ranks notices by conditional compression and confirms the best by wording."""
+    """Finds notices by wording and ranks them by conditional compression."""
 
     def __init__(self, notices: dict[str, list[str]], most_different: float):
         import zstandard
 
         self.most_different = most_different
         self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.given = [
-            (name, text, zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, texts in notices.items()
-            for text in texts
-        ]
-
-    def best(self, block: str) -> tuple[str, float, float, int, int] | None:
-        """The accepted notice: its name, the share of bytes it saves, the wording difference and the passage."""
-        data = block.encode("utf-8", "replace")
-        size = len(self.alone.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / size, name, text) for name, text, c in self.given), key=lambda x: (-x[0], x[1]))
-        for saved, name, text in ranked:
-            if saved <= 0:
-                return None
-            found = wording_difference(block, text)
-            if found and found[0] <= self.most_different:
-                return name, saved, *found
-        return None
+        self.given = []
+        for name, texts in notices.items():
+            for words in map(_words, texts):
+                known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                self.given.append((name, words, Counter(words), zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=known)))
+
+    def _sizes(self, words: list[str], given) -> tuple[int, int]:
+        """Compressed sizes alone and with the notice. Of very long words, which no notice has, the beginning is enough."""
+        data = " ".join(w[:64] for w in words).encode("utf-8", "replace")
+        return len(self.alone.compress(data)), len(given.compress(data))
+
+    def quotes(self, text: str) -> list[Quote]:
+        """All notices in a text that overlap no better one, in the order of the text."""
+        hits = [m.start() for m in _VOCABULARY.finditer(text)]
+        if not hits:
+            return []
+        marks = {m.end() for m in _MARK.finditer(text)}
+        spans = [m.span() for m in _WORD.finditer(text) if m.end() not in marks]
+        words = [text[a:b].lower() for a, b in spans]
+        starts = [a for a, _ in spans]
+        found = {}
+        for hit in sorted({max(bisect_right(starts, h) - 1, 0) for h in hits}):
+            for name, notice, counts, given in self.given:
+                most = int(self.most_different * len(notice) + 1e-9)
+                low = max(hit - len(notice) - most, 0)
+                window = words[low : hit + len(notice) + most + 1]
+                if (counts - Counter(window)).total() > most:
+                    continue
+                passage = nearest_passage(window, notice, hit - low)
+                if not passage or passage[0] > most:
+                    continue
+                differences, first, last = passage
+                alone, known = self._sizes(window[first:last], given)
+                found[low + first, low + last, name, len(notice)] = (alone - known, 1 - known / alone, differences / len(notice))
+        taken, out = bytearray(len(words)), []
+        for (first, last, name, _), (_, share, difference) in sorted(found.items(), key=lambda x: (-x[1][0], x[1][2], x[0])):
+            if not any(taken[first:last]):
+                taken[first:last] = b"\1" * (last - first)
+                out.append(Quote(name, share, difference, spans[first][0], spans[last - 1][1]))
+        return sorted(out, key=lambda q: q.start)
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, most_different: float = 0.2) -> DataFrame:
-    """One row for each line of `docs` (doc_id, text) that quotes a notice.
+    """One row for each notice quoted in `docs` (doc_id, text) that overlaps no better one.
 
-    Returns doc_id, line (from 0), license, saved (share of the compressed size), difference (changed
-    words over the notice's words), start and end (characters in the line) and quote. Lines are
-    searched whole. Null and empty texts give no row; repeated rows give theirs each. Other columns
+    Returns doc_id, line (where the quote starts, from 0), license, saved (share of the compressed size),
+    difference (changed words over the notice's words), start and end (characters from the start of that
+    line; a quote may run on over the next lines) and quote. Null and empty texts give no row; repeated rows give theirs each. Other columns
     are not read. Spark drops texts without licensing vocabulary before any Python runs.
     """
 
@@ -106,11 +154,10 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, mo
         for batch in slices(batches, "text"):
             rows, out = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for number, line in enumerate(text.split("\n")):
-                    if _VOCABULARY.search(line) and (best := matcher.best(line)):
-                        name, saved, difference, start, end = best
-                        rows.append(row)
-                        out.append((number, name, saved, difference, start, end, line[start:end]))
+                for name, saved, difference, start, end in matcher.quotes(text):
+                    line = text.rfind("\n", 0, start) + 1
+                    rows.append(row)
+                    out.append((text.count("\n", 0, line), name, saved, difference, start - line, end - line, text[start:end]))
             columns = list(zip(*out, strict=True)) or [()] * 7
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays(

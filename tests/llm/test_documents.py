@@ -198,6 +198,35 @@ def test_license_notices(spark):
     assert all(texts[r.doc_id].split("\n")[r.line][r.start : r.end] == r.quote for r in found)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+GPL = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+
+
+@pytest.mark.parametrize("text, expected", [
+    (MIT, ["MIT"]), ("/*\n * " + GPL.format("").replace("\n", "\n * ") + "\n */", ["GPL-2.0"]), ("dnl " + BSD.replace("\n", "\ndnl "), ["BSD-3-Clause"]), (GPL.format("Lesser "), []),
+    ("Released under the MIT License.\nErerti theresin re onerat oreation thatretionerea for", ["MIT"]),
+    ("Released under the MIT License. Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]), (f"{MIT}\n{MIT}\n{BSD}", ["MIT", "MIT", "BSD-3-Clause"]),
+], ids=["wrapped", "commented", "word marks", "another licence", "short notice before other words", "two in a line", "neighbours"])
+def test_notices_wrap_and_stand_together(text, expected):
+    assert [q.license for q in licenses.NoticeMatcher(licenses.NOTICES, 0.2).quotes(text)] == expected
+
+
+def test_every_notice_is_found_in_a_long_line():
+    matcher, filler = licenses.NoticeMatcher(licenses.NOTICES, 0.2), " ".join(made_up_texts(40))
+    assert len(filler) > 20_000
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            assert [q.license for q in matcher.quotes(f"{filler} {notice} {filler}".replace("\n", ""))] == [name]
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: packing.pack_documents(d, tokenizer_file()), exact_dedup.exact_copies, exact_dedup.drop_exact_copies, near_dedup.near_copies, substring_dedup.repeated_passages,
     mixing.mix_sources, licenses.license_notices, lambda d: quality.judge_quality(d, quality.language_references(d)),
