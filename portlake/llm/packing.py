@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +35,43 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def byte_pair_encoder(tokenizer_json: str):
-    """An encoder with the vocabulary of a byte-level BPE `tokenizer.json`, given as text.
+class TextEncoder:
+    """Token ids of texts, as the tokenizers library gives them for a byte-level BPE `tokenizer.json`, given as text.
 
-    tiktoken yields the same ids as the tokenizers library at several times its speed. Special
-    tokens written in a text are ordinary text.
+    tiktoken yields the same ids at several times the speed, but knows no special tokens here and fails on
+    about a million white-space characters in a row. The tokenizers library encodes such texts.
     """
-    import tiktoken
 
-    model, as_byte = json.loads(tokenizer_json)["model"], _byte_of_character()
-    ranks = {}
-    for token, rank in model["vocab"].items():
-        if all(c in as_byte for c in token) and token != "<|endoftext|>":
-            ranks[bytes(as_byte[c] for c in token)] = rank
-    return tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, tokenizer_json: str):
+        import tiktoken
+
+        found, as_byte = json.loads(tokenizer_json), _byte_of_character()
+        self.special = [t["content"] for t in found["added_tokens"]]
+        ranks = {}
+        for token, rank in found["model"]["vocab"].items():
+            if all(c in as_byte for c in token) and token not in self.special:
+                ranks[bytes(as_byte[c] for c in token)] = rank
+        self.fast = tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer_json = tokenizer_json
+
+    @cached_property
+    def complete(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
+
+    def encode(self, text: str) -> np.ndarray:
+        if not any(token in text for token in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # too much white space in a row
+                pass
+        return np.array(self.complete.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(tokenizer_json)
 
 
 def binary_lengths(tokens: int, capacity: int) -> list[int]:
@@ -76,12 +98,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024) -
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(tokenizer.value)
+        encoder = text_encoder(tokenizer.value)
         for batch in slices(batches, "text"):
             ids, rows, starts, lengths, totals = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 if text:
-                    ids.append(encoder.encode_to_numpy(text, disallowed_special=()))
+                    ids.append(encoder.encode(text))
                 ids.append(np.array([END_OF_DOCUMENT], np.uint32))
                 total = 1 + (len(ids[-2]) if text else 0)
                 start = 0

@@ -47,7 +47,6 @@ def test_pieces_join_to_the_tokens(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, tokenizer_file(), capacity=64).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     tokens = defaultdict(dict)
@@ -58,6 +57,14 @@ def test_pieces_join_to_the_tokens(docs, rows):
         assert [x for start in sorted(tokens[i]) for x in tokens[i][start]] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_100_000 + "b"
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer_file()).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.tokens for p in pieces), "<u4").tolist() == [*Tokenizer.from_file(tokenizer_file()).encode(text).ids, 0]
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda content: F.crc32(content) % 7], ids=["sha256", "colliding digest"])
 def test_exact_copies(docs, rows, digest):
     groups = defaultdict(list)
