@@ -4,7 +4,8 @@ A suffix of a document is a repeat if its first `length` bytes also start earlie
 move every byte many times over the network, so suffixes meet by an anchor: the smallest hash of the
 short substrings in their first bytes. Equal beginnings have the same anchor. Runs of suffixes with one anchor travel as one row.
 In a task, suffixes are sorted by polynomial prefix hashes, which compare any two substrings in one
-step, and what the hashes call equal is confirmed by its bytes.
+step, and what these hashes call equal is confirmed by its bytes. Runs that agree in two 64-bit hashes, of the anchor and of all
+their bytes, count as equal without that.
 """
 
 from __future__ import annotations
