@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.llm import exact_dedup, html_text, language, licenses, mixing, near_dedup, packing, quality, substring_dedup, url_rules
+from portlake.llm import (
+    alignment,
+    exact_dedup,
+    fill_middle,
+    html_text,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    privacy,
+    quality,
+    substring_dedup,
+    url_rules,
+)
 from portlake.plans.lake import landed_table
 
 #: Which hosts and paths the crawl may use; the longest rule wins.
@@ -36,6 +50,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file(folder: str | None = None) -> str:
+    """The sentencepiece vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as sequences of at most 1024 tokens: where each piece comes from and a checksum of its ids."""
     pieces = packing.pack_documents(_documents(spark, tables_dir), tokenizer_file(), capacity=1024)
@@ -95,3 +114,23 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     judged = quality.judge_quality(docs.select("doc_id", "text"), quality.language_references(docs))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document, and how common its links are in the corpus."""
+    aligned = alignment.align_tokens(_documents(spark, tables_dir), tokenizer_file(), piece_file())
+    return alignment.score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts of each pattern, a digest of their places, and all spans."""
+    found = privacy.find_personal_data(_documents(spark, tables_dir))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    patterned = privacy.written_spans(F.filter("spans", lambda s: s["kind"] != "term"))
+    return found.select("doc_id", *counts[:4], F.sha2(patterned, 256).alias("base_sha256"), privacy.written_spans(F.col("spans")).alias("spans"), counts[4])
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it is cut, and digests of the output and of the text restored from it."""
+    examples = fill_middle.restore_documents(fill_middle.fill_in_middle(_documents(spark, tables_dir)))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")

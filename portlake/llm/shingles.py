@@ -13,18 +13,26 @@ _FOLD[ord("A") : ord("Z") + 1] += 32
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of each text, in order, and where each text's words begin (and the last end)."""
-    data, ends = utf8_bytes(column)
+def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops in the bytes of all texts; `ends` is where each text begins (and the last ends)."""
     inside = _IN_WORD[data]
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
     before[ends[:-1][ends[:-1] < len(data)]] = False  # words don't run on into the next text
-    starts = np.flatnonzero(inside & ~before)
     after = np.concatenate([inside[1:], [False]]) if len(data) else inside
     after[ends[1:-1][ends[1:-1] > 0] - 1] = False
-    stops = np.flatnonzero(inside & ~after) + 1
-    hashes = mix(PrefixHashes(_FOLD[data]).of(starts, stops - starts) + (stops - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, ends)
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each word, the same in upper and lower case of ASCII letters."""
+    return mix(PrefixHashes(_FOLD[data]).of(starts, stops - starts) + (stops - starts).astype(np.uint64))
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of each text, in order, and where each text's words begin (and the last end)."""
+    data, ends = utf8_bytes(column)
+    starts, stops = word_spans(data, ends)
+    return span_hashes(data, starts, stops), np.searchsorted(starts, ends)
 
 
 def shingle_weights(words: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,15 +59,3 @@ def shingle_weights(words: np.ndarray, ends: np.ndarray, width: int) -> tuple[np
     new[1:] = (texts[1:] != texts[:-1]) | (runs[1:] != runs[:-1])
     at = np.flatnonzero(new)
     return texts[at], runs[at], np.diff(np.append(at, len(runs)))
-
-
-def similarity(a: pa.Array, b: pa.Array, width: int) -> np.ndarray:
-    """The weighted Jaccard similarity of the shingles of a[i] and b[i]; 0 where either has no words."""
-    sides = [shingle_weights(*word_hashes(column), width) for column in (a, b)]
-    texts, runs, counts = (np.concatenate(x) for x in zip(*sides, strict=True))
-    order = np.lexsort((runs, texts))
-    texts, runs, counts = texts[order], runs[order], counts[order]
-    shared = np.flatnonzero((texts[1:] == texts[:-1]) & (runs[1:] == runs[:-1]))
-    both = np.bincount(texts[shared], np.minimum(counts[shared], counts[shared + 1]), minlength=len(a))
-    total = np.bincount(texts, counts, minlength=len(a))
-    return both / np.maximum(total - both, 1)
