@@ -125,7 +125,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document: counts of each pattern, a digest of their places, and all spans."""
     found = privacy.find_personal_data(_documents(spark, tables_dir))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
     patterned = privacy.written_spans(F.filter("spans", lambda s: s["kind"] != "term"))
     return found.select("doc_id", *counts[:4], F.sha2(patterned, 256).alias("base_sha256"), privacy.written_spans(F.col("spans")).alias("spans"), counts[4])
 
