@@ -157,8 +157,7 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, least: float = 0.7, co
     pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("row").alias("both"), F.countDistinct("context").alias("seen"))
     pairs = pairs.filter(F.col("seen") >= contexts).drop("seen").checkpoint()
     entities = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
-    candidates = pairs.select("term").distinct().checkpoint()
-    terms = text_terms(docs).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = text_terms(docs).groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(scanned.count()))
     known = F.log(total / F.col("with_entity"))
     disclosure = F.log(total * F.col("both") / F.col("with_term") / F.col("with_entity")) / F.when(known > 0, known)
