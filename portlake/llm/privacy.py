@@ -83,7 +83,10 @@ def _entity(kind: int, value: str) -> int:
 
 
 def _contexts(text: str, spans: list[tuple[int, int, int]], reach: int) -> tuple[list[dict], list[dict]]:
-    """The words of a text outside its protected spans, and for each span the `reach` words on either side."""
+    """For each protected span of a text the `reach` words on either side, and all words outside the spans.
+
+    A context is named by the lowest hash of its word pairs, which a copy mostly keeps when some of its words are edited.
+    """
     terms, starts, ends = _words(text)
     free = np.ones(len(terms), bool)
     for _, start, end in spans:
@@ -93,8 +96,8 @@ def _contexts(text: str, spans: list[tuple[int, int, int]], reach: int) -> tuple
     for kind, start, end in spans:
         at = np.searchsorted(starts, start)
         around = terms[max(at - reach, 0) : at + reach]
-        context = mix(around.view(np.uint64) + np.arange(len(around), dtype=np.uint64)).sum().view(np.int64) if len(around) else 0
-        near.append({"entity": _entity(kind, text[start:end]), "context": int(context), "terms": np.unique(around)})
+        pairs = mix(around[:-1].view(np.uint64) * np.uint64(3) + around[1:].view(np.uint64)).view(np.int64)
+        near.append({"entity": _entity(kind, text[start:end]), "context": int(pairs.min()) if len(pairs) else 0, "terms": np.unique(around)})
     return near, [{"term": t, "start": s, "end": e} for t, s, e in zip(terms.tolist(), starts.tolist(), ends.tolist(), strict=True)]
 
 
@@ -145,17 +148,17 @@ def text_terms(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(distinct, "term long")
 
 
-def disclosing_terms(docs: DataFrame, scanned: DataFrame, least: float = 0.7, contexts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, scanned: DataFrame, least: float = 0.7, contexts: int = 5) -> DataFrame:
     """Which terms disclose which entities: columns entity, term and disclosure, from `least` to 1.
 
     With N texts, disclosure is log(N * both / (with_term * with_entity)) / log(N / with_entity): the share of the entity's information
     content that the term gives away. `both` counts the texts where the term stands near the entity, the others count all
-    texts. Pairs seen in fewer than `contexts` different surroundings prove nothing; copies of a passage are one.
+    texts. A pair proves nothing where one context makes up more than 1 in `contexts` of its texts, as copies of a passage do.
     """
     near = scanned.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    pairs = near.select("row", "entity", "context", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("row").alias("both"), F.countDistinct("context").alias("seen"))
-    pairs = pairs.filter(F.col("seen") >= contexts).drop("seen").checkpoint()
+    once = near.select("row", "entity", "context", F.explode("terms").alias("term")).groupBy("row", "entity", "term").agg(F.min("context").alias("context"))
+    pairs = once.groupBy("entity", "term", "context").count().groupBy("entity", "term").agg(F.sum("count").alias("both"), F.max("count").alias("most"))
+    pairs = pairs.filter(F.col("both") >= contexts * F.col("most")).drop("most").checkpoint()
     entities = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
     terms = text_terms(docs).groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(scanned.count()))
@@ -165,7 +168,7 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, least: float = 0.7, co
     return found.filter(F.col("disclosure") >= least).checkpoint()
 
 
-def find_personal_data(docs: DataFrame, reach: int = 10, generalise: float = 0.7, remove: float = 0.9, contexts: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, reach: int = 10, generalise: float = 0.7, remove: float = 0.9, contexts: int = 5) -> DataFrame:
     """The personal data in each row of `docs` (doc_id, text): doc_id, text_key and spans, an array of (kind, start, end, action).
 
     Spans are sorted by kind (see KINDS) and start; places are code points, the end exclusive. Patterned data has the action `label`. Terms that

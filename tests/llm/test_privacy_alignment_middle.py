@@ -169,9 +169,7 @@ def test_terms_that_disclose_an_entity(spark):
 
 def test_disclosure_is_the_share_of_information(spark):
     """12 of 16 texts with the made-up word name the address, which 12 of 64 texts hold."""
-    filler = [f"{w}{i}" for i, w in enumerate("abcdefghijkl")]
-    texts = [f"{filler[i]} word mail me@mail.example.com" for i in range(12)] + ["word"] * 4 + ["other"] * 48
+    texts = [f"a{i} word b{i} me@mail.example.com" for i in range(12)] + ["word"] * 4 + ["other"] * 48
     docs = frame(spark, enumerate(texts))
     found = privacy.disclosing_terms(docs, privacy.scan_protected(docs), least=0.1).collect()
-    shares = sorted(round(r.disclosure, 6) for r in found)
-    assert shares == sorted([round(math.log(64 * 12 / 16 / 12) / math.log(64 / 12), 6), 1.0])
+    assert [round(r.disclosure, 6) for r in found] == [round(math.log(64 * 12 / 16 / 12) / math.log(64 / 12), 6)]
