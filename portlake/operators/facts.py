@@ -45,15 +45,15 @@ def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
     return left_join_null_spread(berthings, durations, "id_atracacao", spread=["arquivo", "data_atracacao"])
 
 
-def project_berthing_fact(joined: DataFrame) -> DataFrame:
-    """The 32 columns of ``atracacao_fato`` in published column order."""
+def project_berthing_fact(joined: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The 32 columns of ``atracacao_fato`` in published column order, then the columns in ``also``."""
     year, month = operation_period("data_inicio_operacao")
     derived = {
         "tipo_navegacao_atracao": F.col("tipo_navegacao_atracacao"),
         "ano_data_inicio_operacao": year,
         "mes_data_inicio_operacao": month,
     }
-    return joined.select(*[derived.get(n, F.col(n)).alias(n) for n in BERTHING_FACT_COLUMNS])
+    return joined.select(*[derived.get(n, F.col(n)).alias(n) for n in (*BERTHING_FACT_COLUMNS, *also)])
 
 
 def berthing_fact(

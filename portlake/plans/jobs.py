@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import analytics, quality, sketches
+from portlake.operators import analytics, audit, forecast, quality, queues, sketches, trade, vessels
 from portlake.operators import facts as fact_ops
-from portlake.plans import pipelines, reports
+from portlake.plans import merging, pipelines, reports
 from portlake.plans.lake import lake_for, landed_table
 from portlake.plans.sinks import scan_parquet, scan_parquet_partitioned, sink_parquet, sink_parquet_partitioned
 from portlake.schemas import (
@@ -25,7 +25,7 @@ from portlake.schemas import (
     berthing_fact_schema,
     cargo_fact_schema,
 )
-from portlake.sources import archives, pages, tables
+from portlake.sources import archives, backlog, pages, tables
 from portlake.streaming import facts as streaming
 
 
@@ -371,3 +371,41 @@ def container_throughput_by_port_month(spark: SparkSession, tables_dir: str) ->
 def port_wait_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean wait to berth per port and year, with the change from the year before."""
     return analytics.port_wait_trend_by_year(build_berthing_fact(spark, tables_dir))
+
+
+# -- current tables, audits and planning ---------------------------------------------------------
+
+def merge_republished_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed berthing and times rows into the stored table of current berthings."""
+    store = merging.CurrentBerthings(spark, lake_for(spark, tables_dir).zone("merged"))
+    return store.merge(raw_feed(spark, tables_dir, BERTHINGS), raw_feed(spark, tables_dir, BERTHING_TIMES))
+
+
+def fact_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, rows used and fact rows made of each yearly feed file."""
+    return audit.fact_load_audit(*(raw_feed(spark, tables_dir, f) for f in (BERTHINGS, BERTHING_TIMES, CARGO, CONTAINER_ITEMS)))
+
+
+def archive_download_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives linked on the download pages, with their copies in the lake."""
+    return backlog.archive_download_backlog(download_links(spark, tables_dir), archive_listing(spark, tables_dir))
+
+
+def vessel_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration numbers grouped by the vessel they belong to."""
+    return vessels.vessel_identities(raw_feed(spark, tables_dir, BERTHINGS))
+
+
+def port_queue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels waiting for a berth at each port and day."""
+    return queues.port_queue_by_day(berthings(spark, tables_dir))
+
+
+def port_calls_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each port's monthly berthings of 2023 beside their forecast from earlier years."""
+    return forecast.port_calls_forecast(berthings(spark, tables_dir))
+
+
+def trade_lane_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tonnage each way between every two places per year."""
+    return trade.trade_lane_balance(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from portlake.operators import analytics, quality
-from portlake.plans import jobs
+from portlake.operators import analytics, audit, quality, queues, trade
+from portlake.plans import jobs, merging
 from portlake.sources import tables
 from tests.conftest import duck_over
 from tests.helpers import assert_same_rows
@@ -33,6 +33,10 @@ CASES = {
     "navigation_mix_by_port_year": analytics.NAVIGATION_MIX_BY_PORT_YEAR_SQL,
     "container_throughput_by_port_month": analytics.CONTAINER_THROUGHPUT_BY_PORT_MONTH_SQL,
     "port_wait_trend_by_year": analytics.PORT_WAIT_TREND_BY_YEAR_SQL,
+    "merge_republished_berthings": merging.CURRENT_BERTHINGS_SQL,
+    "fact_load_audit": audit.FACT_LOAD_AUDIT_SQL,
+    "port_queue_by_day": queues.PORT_QUEUE_BY_DAY_SQL,
+    "trade_lane_balance": trade.TRADE_LANE_BALANCE_SQL,
 }
 
 
@@ -86,8 +90,11 @@ def test_berth_occupancy_splits_calls_at_month_ends(spark):
     assert got == {("B1", 1): (1, 12.0, 12 / 744), ("B1", 2): (2, 12.0 + 19 * 24, (12 + 19 * 24) / 672)}
 
 
-def test_duplicates_without_the_broadcast_filter(spark, data_root):
-    folder = os.path.join(data_root, "odd")
-    raw = jobs.raw_feed(spark, folder, jobs.CARGO)
-    both = [sorted(tuple(r) for r in quality.duplicate_rows(raw, "carga", limit).collect()) for limit in (0, 10**9)]
-    assert both[0] == both[1] and both[0]
+def test_rows_differing_in_any_column_are_no_duplicates(spark):
+    """Null columns count as equal; one changed column makes another row."""
+    from portlake.schemas import CONTAINER_ITEMS
+
+    items = [(1, "a", "0101", "1,0")] * 3 + [(1, "a", "0101", None)] * 2 + [(1, "b", "0101", "1,0"), (2, "a", None, None)]
+    raw = spark.createDataFrame([(i, f, c, w) for i, f, c, w in items], "id_carga long, arquivo string, cd_mercadoria_conteinerizada string, vl_peso_carga_conteinerizada string")
+    got = sorted(tuple(r) for r in quality.duplicate_rows(raw.select(*CONTAINER_ITEMS.landed_names()), CONTAINER_ITEMS.name).collect())
+    assert got == [("carga_conteinerizada", 1, 2), ("carga_conteinerizada", 1, 3)]
