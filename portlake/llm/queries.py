@@ -75,7 +75,7 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-copies of every document."""
-    return near_dedup.near_copies(_documents(spark, tables_dir), threshold=0.8, words=5)
+    return near_dedup.near_copies(_documents(spark, tables_dir), threshold=0.8, words=5).drop("text_hash")
 
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -252,9 +252,38 @@ def test_null_and_repeated_keys(spark, operator, per_row):
     assert found.count() == len(data) if per_row else found.count() >= len(data)
 
 
-def test_texts_left_apart_meet_the_most_linked_text_of_their_band(spark):
-    texts = spark.createDataFrame([("a", [7, 1]), ("b", [7, 2]), ("c", [7, 3]), ("d", [7, 4]), ("e", [5, 6])], "text_key string, bands array<long>")
-    links = spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")
-    classes = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "a")], "node string, root string")
-    assert [tuple(r) for r in near_dedup.hub_pairs(texts, links, classes, hubs=1).collect()] == [("b", "d")]
-    assert near_dedup.hub_pairs(texts, links.limit(0), classes.limit(0)).isEmpty()
+@pytest.mark.parametrize("most", [near_dedup.GROUP_SHINGLES, 700], ids=["whole bands", "split bands"])
+def test_large_family_around_the_threshold(spark, most):
+    """Made-up copies of one text with random words changed: many pairs lie just below a similarity of 0.8, many just above."""
+    pick, base = random.Random(9), [f"w{i}" for i in range(150)]
+    texts = [" ".join(pick.choice("xyz") + str(pick.randrange(999)) if pick.random() < 0.018 else w for w in base) for _ in range(120)]
+    shingles = [Counter(tuple(t.split()[j : j + 5]) for j in range(146)) for t in texts]
+    alike = [[(both := (a & b).total()) >= 0.8 * (292 - both) for b in shingles] for a in shingles]
+    root = list(range(len(texts)))
+    for _ in texts:
+        root = [min(root[j] for j, linked in enumerate(row) if linked) for row in alike]
+    assert 0.2 < sum(map(sum, alike)) / len(texts) ** 2 < 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_dedup.near_copies(docs, most=most).collect()} == dict(enumerate(root))
+
+
+def test_parts_of_a_band_all_meet(spark):
+    """However a band is split, any two texts of different classes share a place."""
+    keys = [f"{i:02}".encode() for i in range(40)]
+    shared = spark.createDataFrame([(k, 10, 5) for k in keys], "text_key binary, size long, band long")
+    classes = spark.createDataFrame([(k, keys[0]) for k in keys[:25]], "node binary, root binary")
+    places = defaultdict(set)
+    for r in near_dedup.remaining_places(shared, classes, most=60).collect():
+        places[r.place].add(r.text_key)
+    assert len(places) > 5
+    for a in keys:
+        for b in keys[25:]:
+            assert a == b or any({a, b} <= texts for texts in places.values())
+
+
+def test_one_text_of_each_class_stays(spark):
+    """Rows that share a doc_id, or have none, are told apart by their texts."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, "another text altogether"), (2, long + " more"), (None, long + " less"), (None, "alone"), (3, None)]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
