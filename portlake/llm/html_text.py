@@ -316,10 +316,10 @@ def extract_main_text(pages: DataFrame, parts: int = 32) -> DataFrame:
     """
     pages = pages.withColumns({"_host": url_host("url"), "_part": F.pmod(F.xxhash64("url", F.length("html")), F.lit(parts))})
     templates = host_templates(pages.select(F.col("_host").alias("host"), "html"), parts).checkpoint()
-    templates = _dealt(templates, parts).withColumnsRenamed({"host": "_host", "part": "_part"})
+    templates = _dealt(templates, parts).withColumnsRenamed({"host": "_host", "part": "_part", "template": "_template"})
 
     @F.arrow_udf("string")
     def extracted(page: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(p or "", *(_template(t) if t else ())) for p, t in zip(page.to_pylist(), template.to_pylist(), strict=True)], pa.string())
 
-    return pages.join(templates, ["_host", "_part"], "left").withColumn("text", extracted("html", "template")).drop("_host", "_part", "template")
+    return pages.join(templates, ["_host", "_part"], "left").withColumn("text", extracted("html", "_template")).drop("_host", "_part", "_template")

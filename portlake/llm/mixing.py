@@ -110,11 +110,11 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     `mix` is what mix_sources returns for `docs`.
     """
-    share = mix.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "times", "first_words").distinct()
+    share = mix.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("times").alias("_times"), F.col("first_words").alias("_first")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (word_count() == F.col("_size"))
     pieces = F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("first_words").cast("int")), "")
-    whole = F.array_repeat(F.col("text"), F.col("times").cast("int"))
-    once_more = F.when(F.col("first_words") == 0, F.array().cast("array<string>")).when(F.col("first_words") == F.col("_size"), F.array("text")).otherwise(F.array(cut))
+    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_first").cast("int")), "")
+    whole = F.array_repeat(F.col("text"), F.col("_times").cast("int"))
+    once_more = F.when(F.col("_first") == 0, F.array().cast("array<string>")).when(F.col("_first") == F.col("_size"), F.array("text")).otherwise(F.array(cut))
     texts = docs.join(share, same).withColumn("_text", F.explode(F.concat(whole, once_more)))
     return texts.withColumn("text", F.col("_text")).select(*docs.columns)

@@ -287,3 +287,9 @@ def test_one_text_of_each_class_stays(spark):
     rows = [(1, long), (1, "another text altogether"), (2, long + " more"), (None, long + " less"), (None, "alone"), (3, None)]
     kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
+def test_longest_of_equal_texts_stays_under_a_shared_id(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "ab"), (2, "a   b c"), (2, "abc")]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a  b"), (2, "a   b c")]
