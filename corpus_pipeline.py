@@ -30,8 +30,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-copies."""
-    dropped = near_dedup.near_copies(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return near_dedup.drop_near_copies(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
