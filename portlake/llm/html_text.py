@@ -41,6 +41,7 @@ _BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3",
     "h4", "h5", "h6", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that can be a template's main part; smaller ones hold single paragraphs, and the page itself needs no template.
 _HOLDERS = {"article", "center", "div", "main", "section", "table", "td"}
 #: These say by themselves what they are; their class names often differ from page to page.
@@ -62,6 +63,7 @@ class Part(NamedTuple):
     #: Elements around the text whose names hint at something else than main text.
     asides: tuple[int, ...] = ()
     title: bool = False
+    heading: bool = False
 
 
 class _Element(NamedTuple):
@@ -73,6 +75,7 @@ class _Element(NamedTuple):
     hidden: bool = False
     asides: tuple[int, ...] = ()
     title: bool = False
+    heading: bool = False
 
 
 def _token(path: str, text: str = "") -> int:
@@ -95,7 +98,7 @@ def page_parts(page: str) -> list[Part]:
         texts.clear()
         if text:
             top = stack[-1]
-            parts.append(Part(_token(top.path, text), top.holder, text, min(unlinked, len(text)), top.place, top.asides, top.title))
+            parts.append(Part(_token(top.path, text), top.holder, text, min(unlinked, len(text)), top.place, top.asides, top.title, top.heading))
         unlinked = 0
 
     def read(end: int) -> None:
@@ -131,7 +134,7 @@ def page_parts(page: str) -> list[Part]:
                     del stack[depth:]
             if name in ("li", "b", "i") and stack[-1].name == name:  # these don't nest: the one before has no end tag
                 stack.pop()
-            _, place, path, holder, linked, hidden, asides, title = stack[-1]
+            _, place, path, holder, linked, hidden, asides, title, heading = stack[-1]
             names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if attributes else ""
             if place != DROPPED:
                 if name in _DROPPED or (name == "header" and place < MAIN):
@@ -148,41 +151,60 @@ def page_parts(page: str) -> list[Part]:
                 if name in _HOLDERS:
                     holder = len(parts) - 1
             hidden = hidden or name == "head" or bool(attributes and _HIDDEN.search(attributes))
-            stack.append(_Element(name, place, path, holder, linked or name == "a", hidden, asides, title or name == "h1"))
+            stack.append(_Element(name, place, path, holder, linked or name == "a", hidden, asides, title or name == "h1", heading or name in _HEADINGS))
     read(len(page))
     flush()
     return parts
 
 
-def hinted_texts(parts: list[Part]) -> list[Part]:
-    """The texts of articles, else of <main>, else of the body, without parts named as menus, adverts and the like.
+def without_asides(texts: list[Part]) -> list[Part]:
+    """The texts outside menus, forms and the like, by their tags, and outside parts named as comments, adverts and such.
 
     A name is no more than a hint: an element with half of the text or more is kept whatever its name.
     """
-    texts = [p for p in parts if p.text and p.place != DROPPED]
+    texts = [p for p in texts if p.place != DROPPED]
     held = Counter()
     for p in texts:
         held.update(dict.fromkeys(p.asides, len(p.text)))
     total = sum(len(p.text) for p in texts)
-    texts = [p for p in texts if all(2 * held[a] >= total for a in p.asides)]
+    return [p for p in texts if all(2 * held[a] >= total for a in p.asides)]
+
+
+def hinted_texts(parts: list[Part]) -> list[Part]:
+    """The texts of articles, else of <main>, else of the body, without asides."""
+    texts = without_asides([p for p in parts if p.text])
     best = max((p.place for p in texts), default=BODY)
     return [p for p in texts if p.place == best]
 
 
+def without_fixed(texts: list[Part], fixed: frozenset[int]) -> list[Part]:
+    """The texts that are not part of the template. A heading that recurs on many pages stays where text of this page follows it."""
+    kept: list[Part] = []
+    followed = False
+    for p in reversed(texts):
+        followed = p.token not in fixed or (p.heading and followed)
+        if followed:
+            kept.append(p)
+    return kept[::-1]
+
+
 def main_text(page: str, main: int | None = None, fixed: frozenset[int] = frozenset()) -> str:
     """The page's text: what is not `fixed` by the host's template in its `main` part, and the page's title; else what tags and names hint at.
 
+    Tags and names also tell apart what differs from page to page but is no article, such as readers' comments inside the main part.
     Where all of it is fixed, as in pages that differ only elsewhere, it is the page's text all the same.
     """
     parts = page_parts(page)
     within: list[bool] = []
     for p in parts:
         within.append((not p.text and p.token == main) or (p.inside >= 0 and within[p.inside]))
-    if main is not None and any(within):
-        texts = [p for p, inner in zip(parts, within, strict=True) if p.text and (inner or p.title)]
+    inner = [p for p, inside in zip(parts, within, strict=True) if p.text and inside]
+    if inner:
+        own = {id(p) for p in without_asides(inner) or inner}
+        texts = [p for p in parts if id(p) in own or (p.text and p.title)]
     else:
         texts = hinted_texts(parts)
-    return "\n".join(p.text for p in [p for p in texts if p.token not in fixed] or texts)
+    return "\n".join(p.text for p in without_fixed(texts, fixed) or texts)
 
 
 def class_orders(tokens: list[int], classes: dict[int, int], sizes: dict[int, int]) -> dict[int, int | None]:

@@ -95,3 +95,24 @@ def test_classes_keep_their_order_and_nest():
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_comments_and_forms_that_differ_are_no_article(spark):
+    """Made-up reader comments, sidebars and forms differ from page to page like articles do, inside the article and beside it."""
+    page = """<div class="wrap"><article><h1>Title {0}</h1><p>The long story of number {0} is told here in many words, and it has an end</p>
+    <section class="comments"><p>Reader {0} says: nice</p></section><form><p>Reply to {0}</p></form><aside><p>See {0} too</p></aside></article>
+    <div class="comments"><p>Reader {0} asks: why?</p></div><div class="sidebar"><p>Hot {0}</p></div></div>"""
+    expected = "Title {0}\nThe long story of number {0} is told here in many words, and it has an end"
+    assert texts_of(spark, [page.format(i) for i in range(6)]) == [expected.format(i) for i in range(6)]
+
+
+def test_recurring_headings_stay_above_the_texts_of_a_page(spark):
+    page = """<div class="top"><h2>Our kitchen</h2></div><article><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} onions and {0} carrots, all of them fresh</p>
+    <h2>Method</h2><h3>First</h3><p>Boil the {0} onions, then add the {0} carrots</p><h2>Follow us</h2><p>On all channels</p></article>"""
+    expected = "Soup {0}\nIngredients\n{0} onions and {0} carrots, all of them fresh\nMethod\nFirst\nBoil the {0} onions, then add the {0} carrots"
+    assert texts_of(spark, [page.format(i) for i in range(6)]) == [expected.format(i) for i in range(6)]
+
+
+def test_columns_with_clashing_names_stay(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/", "<p>x</p>", "kept", "p", "h")], "page_id long, url string, html string, template string, part string, host string")
+    assert [tuple(r) for r in extract_main_text(pages).select("template", "part", "host", "text").collect()] == [("kept", "p", "h", "x")]
