@@ -144,31 +144,32 @@ def classify(model: LanguageModel, column: pa.Array, at_once: int = 128) -> tupl
     return total.argmax(axis=1), total.max(axis=1)
 
 
-def labelled_sample(docs: DataFrame, rows: int, windows: int, languages: int) -> DataFrame:
-    """Columns text and lang: up to `windows` excerpts of each of about `rows` labelled rows, evenly over the languages.
+def labelled_sample(docs: DataFrame, rows: int, windows: int, least: int = 16) -> DataFrame:
+    """Columns text and lang: up to `windows` excerpts of each of about `rows` labelled rows, evenly over all languages.
 
-    Rows are chosen by a hash of their key, so a rerun chooses the same. Of more than `languages` labels the
-    most frequent are learned.
+    A language has about `least` rows or more, or all of its rows if they are few. Rows are chosen by a hash of their key, so a
+    rerun chooses the same.
     """
-    docs = docs.filter("lang is not null and text is not null")
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not counts:
-        return docs.select("text", "lang")
-    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, rows / len(counts) / row["count"]))))
+    docs = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
+    counts = docs.groupBy("lang").agg(F.count("*").alias("labelled")).checkpoint()
+    quota = max(rows / max(counts.count(), 1), least)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     size = WINDOW * 3 // 4  # characters; most take one byte, some two
     starts = F.sequence(F.lit(0), F.least(F.lit(windows - 1), F.floor(F.length("text") / size)).cast("int"))
     step = F.greatest(F.lit(0), F.length("text") - size) / F.greatest(F.size(starts) - 1, F.lit(1))
     excerpts = F.transform(starts, lambda i: F.substring("text", (i * step).cast("int") + 1, F.lit(size)))
-    return docs.filter(draw < share[F.col("lang")]).limit(2 * rows).select(F.explode(excerpts).alias("text"), "lang")
+    # One row for each language, like the outputs of the model.
+    drawn = docs.join(F.broadcast(counts), "lang").filter((F.col("labelled") <= 2 * quota) | (draw * F.col("labelled") < quota))
+    return drawn.select(F.explode(excerpts).alias("text"), "lang")
 
 
-def fit_language_model(docs: DataFrame, rows: int = 2000, windows: int = 3, languages: int = 256) -> LanguageModel | None:
-    """Learn languages from `docs` (doc_id, text, lang); None without a labelled row.
+def fit_language_model(docs: DataFrame, rows: int = 2000, windows: int = 3) -> LanguageModel | None:
+    """Learn every language that labels a row of `docs` (doc_id, text, lang); None without a labelled row.
 
-    The driver gets at most 2 * `rows` * `windows` excerpts of 192 characters, whatever the size of the input.
+    The driver gets about `rows` * `windows` excerpts of 192 characters, or 16 to 32 rows for each language if there are very many,
+    whatever the size of the input.
     """
-    sample = labelled_sample(docs, rows, windows, languages).collect()
+    sample = labelled_sample(docs, rows, windows).collect()
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 

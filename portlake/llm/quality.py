@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
@@ -27,7 +27,7 @@ def repeated_words(words: str) -> Column:
 
     Windows are compared by 64-bit hashes. If two agree, each window becomes one number, its hash above and its place
     in the bits that the array's length needs; sorting brings equal windows together, so the cost stays near the
-    number of words. `words` names a column.
+    number of words. The windows found this way are then compared by their words. `words` names a column.
     """
     # One-element arrays name a value, so that it is computed once for all its uses.
     named = lambda value, use: F.transform(F.array(value), use)[0]
@@ -38,7 +38,15 @@ def repeated_words(words: str) -> Column:
     def starts(windows: Column, room: Column) -> Column:
         twins = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), lambda i: F.get(windows, i).bitwiseXOR(F.get(windows, i - 1)).between(0, room - 1))
         both = F.array_union(F.transform(twins, lambda i: F.get(windows, i)), F.transform(twins, lambda i: F.get(windows, i - 1)))
-        return F.sort_array(F.transform(both, lambda w: w.bitwiseAND(room - 1)))
+        spelled = F.transform(both, lambda w: named_window(w.bitwiseAND(room - 1).cast("int")))
+        return named(F.sort_array(spelled), confirmed)
+
+    def named_window(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)).alias("words"), at.cast("long").alias("at"))
+
+    def confirmed(windows: Column) -> Column:
+        same = lambda w, i: (w["words"] == F.get(windows, i - 1)["words"]) | (w["words"] == F.get(windows, i + 1)["words"])
+        return F.sort_array(F.transform(F.filter(windows, lambda w, i: F.coalesce(same(w, i), F.lit(False))), lambda w: w["at"]))
 
     def covered(positions: Column) -> Column:
         new = F.transform(positions, lambda p, i: F.least(F.lit(3), p - F.coalesce(F.get(positions, i - 1), p - 3)))
@@ -72,21 +80,20 @@ def _class_counts() -> list[Column]:
     return [F.col("n_capitals"), F.col("n_chars_all") - F.col("word_chars"), F.col("n_symbols"), F.col("word_chars") - F.col("n_capitals") - F.col("n_symbols")]
 
 
-def language_references(docs: DataFrame, common_words: int = 8, longest: int = 3, languages: int = 64) -> dict[str, dict]:
+def language_references(docs: DataFrame, common_words: int = 8, longest: int = 3) -> dict[str, dict]:
     """For each language of `docs` (text, lang) the shares of character classes and of its most common words.
 
     Counts cover all labelled documents. Only words of up to `longest` characters are candidates: common words
-    are short, and there are few of them however large the corpus. Of more than `languages` labels, those
-    with the most text are taken. The driver gets one row for each language.
+    are short, and there are few of them however large the corpus. The driver gets one row for each language.
     """
     docs = docs.filter("lang is not null and text is not null").select("lang", "text")
     counts = measured(docs).groupBy("lang").agg(F.sum("n_words").alias("n"), *(F.sum(c).alias(f"c{i}") for i, c in enumerate(_class_counts())))
-    classes = counts.orderBy(F.desc("n"), "lang").limit(languages)
     short = F.filter(F.split("text", f"[{SPACE}]+"), lambda w: F.length(w).between(1, longest))
     used = docs.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").count().filter(F.col("word").rlike(r"\p{L}"))
-    top = used.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, common_words).alias("top"))
+    ranked = used.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.desc("word")))).filter(F.col("rank") <= common_words)
+    top = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False).alias("top"))
     references = {}
-    for row in classes.join(top, "lang", "left").collect():
+    for row in counts.join(top, "lang", "left").collect():
         letters = [row[f"c{i}"] for i in range(len(_HISTOGRAM))]
         references[row["lang"]] = {
             "classes": [c / max(sum(letters), 1) for c in letters],
