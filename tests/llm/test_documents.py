@@ -221,7 +221,16 @@ are met:"""
     (MIT, ["MIT"]), ("/*\n * " + GPL.format("").replace("\n", "\n * ") + "\n */", ["GPL-2.0"]), ("dnl " + BSD.replace("\n", "\ndnl "), ["BSD-3-Clause"]), (GPL.format("Lesser "), []),
     ("Released under the MIT License.\nErerti theresin re onerat oreation thatretionerea for", ["MIT"]),
     ("Released under the MIT License. Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]), (f"{MIT}\n{MIT}\n{BSD}", ["MIT", "MIT", "BSD-3-Clause"]),
-], ids=["wrapped", "commented", "word marks", "another licence", "short notice before other words", "two in a line", "neighbours"])
+    ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]), ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]), ("# SPDX-License-Identifier: Zlib", []),
+    ("MIT License\n\nCopyright (c) 2020 Somebody\n", ["MIT"]), ("Is the MIT License better than the ISC License?", []),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble", ["GPL-3.0"]),
+    ("This tool is licensed under the GPLv3.", ["GPL-3.0"]), ("This tool is licensed under the GPLv2 or later", ["GPL-2.0"]),
+    ("This file is not licensed under the MIT License.", []), ("It isn't released under the\nMIT License.", []), ("It is not a toy. Licensed under the MIT License.", ["MIT"]),
+    (f"{'x' * 300_000} Released under the MIT License. {'y' * 300_000}", ["MIT"]),
+], ids=[
+    "wrapped", "commented", "word marks", "another licence", "short notice before other words", "two in a line", "neighbours",
+    "tag", "tag with ending", "unknown tag", "title", "prose", "title over two lines", "short name", "short name or later", "denied", "denied over two lines", "not denied", "very long words",
+])
 def test_notices_wrap_and_stand_together(text, expected):
     assert [q.license for q in licenses.NoticeMatcher(licenses.NOTICES, 0.2).quotes(text)] == expected
 
