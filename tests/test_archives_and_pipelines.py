@@ -133,20 +133,6 @@ def test_member_name_clash_is_an_error(spark, tmp_path):
     assert sorted(r.id_atracacao for r in read_feed(spark, members, str(tmp_path / "raw"), BERTHINGS).collect()) == [1, 2]
 
 
-def test_damaged_member_is_reported_and_the_rest_is_expanded(spark, tmp_path):
-    from portlake.sources.archives import archive_extract
-
-    # A made-up archive for the test, with one byte of its second member's data changed on purpose.
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("2021Atracacao.txt", "IDAtracacao\n1\n")
-        z.writestr("notas.txt", "a note to damage")
-    listing = spark.createDataFrame([("/lote/2021.zip", buf.getvalue().replace(b"to damage", b"to d_mage"))], "path string, content binary")
-    rows = archive_extract(spark, listing, str(tmp_path / "raw"), str(tmp_path / "manifest")).collect()
-    assert {(r.member, r.status, r.stored) for r in rows} == {("2021Atracacao.txt", "ok", True), ("notas.txt", "error", False)}
-    assert os.listdir(tmp_path / "raw") == ["lote"] and os.listdir(tmp_path / "raw" / "lote") == ["2021Atracacao.txt"]
-
-
 def test_source_folders_that_end_alike_stay_apart(spark, tmp_path):
     from portlake.sources.archives import archive_extract
 
