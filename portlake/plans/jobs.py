@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import analytics, audit, forecast, quality, queues, sketches, trade, vessels
+from portlake.operators import analytics, audit, forecast, installations, localities, quality, queues, sketches, trade, vessels
 from portlake.operators import facts as fact_ops
 from portlake.plans import merging, pipelines, reports
 from portlake.plans.lake import lake_for, landed_table
@@ -409,3 +409,14 @@ def port_calls_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_lane_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tonnage each way between every two places per year."""
     return trade.trade_lane_balance(cargo(spark, tables_dir), build_berthing_fact(spark, tables_dir))
+
+
+def installation_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port installations with their usual labels."""
+    return installations.installation_registry(raw_feed(spark, tables_dir, BERTHINGS))
+
+
+def cargo_adjusted_locality_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours at berth per locality and year, also as if all localities handled the same kinds of cargo."""
+    base = reports.report_base(build_berthing_fact(spark, tables_dir))
+    return localities.cargo_adjusted_locality_times(base, raw_feed(spark, tables_dir, CARGO))

@@ -10,6 +10,8 @@ from portlake.operators import audit, queues, trade, vessels
 from portlake.operators.components import connected_components
 from portlake.operators.facts import berthing_fact
 from portlake.operators.forecast import port_calls_forecast
+from portlake.operators.installations import installation_registry
+from portlake.operators.localities import cargo_adjusted_locality_times
 from portlake.plans import jobs
 from portlake.plans.merging import CurrentBerthings
 from portlake.schemas import BERTHING_TIMES, BERTHINGS, CARGO, CONTAINER_ITEMS
@@ -132,6 +134,27 @@ def test_trade_each_way(spark):
     assert found == {("BR1", "BR2", None, 1, 2, 5.0, 4.5, 0.5 / 9.5), ("BR3", "BR3", None, 1, 0, 0.0, 0.0, None)}
 
 
+# -- installations and localities
+
+def test_usual_labels_of_an_installation(spark):
+    rows = [call(i, 2021, cdtup=c, municipio=m, uf=uf, sguf=s, regiao_geografica="Nordeste", id_berco=b) for i, c, m, uf, s, b in [
+        (1, "P", "Natal", "CE", None, "b1"), (1, "P", "Natal", "CE", None, "b1"), (1, "P", "Natal", "CE", None, "b1"),
+        (2, "P", "natal", "RN", " ", "b1"), (3, "P", "natal", "RN", "", ""), (4, "P", None, "CE", None, None), (5, "p", "\u00e9", None, "CE", None), (6, "p", "z", None, None, None)]]
+    found = {r.cdtup: (r.municipio, r.uf, r.sguf, r.terminal, r.localidade, r.berthings, r.berths) for r in installation_registry(feed_rows(spark, BERTHINGS, rows)).collect()}
+    assert found == {"P": ("natal", "CE", None, None, "Cear\u00e1", 4, 2), "p": ("z", None, "CE", None, "Cear\u00e1", 2, 0)}
+
+
+def test_times_adjusted_for_cargo(spark):
+    # Locality A has three slow berthings and one fast one, B one of each: both take as long for the same cargo.
+    kinds = {1: "slow", 2: "slow", 3: "slow", 4: "fast", 5: "slow", 6: "fast"}
+    base = spark.createDataFrame([(i, "A" if i < 5 else "B", 2021, 10.0 if k == "slow" else 1.0) for i, k in kinds.items()] + [(7, "B", 2021, None), (8, "C", 2021, 4.0)],
+                                 "id_atracacao long, localidade string, ano int, tempo_atracado double")
+    rows = [dict(id_carga=i, id_atracacao=f" {i} ", natureza_carga=k, vl_peso_carga_bruta="5") for i, k in kinds.items()]
+    rows += [dict(id_carga=9, id_atracacao="1", natureza_carga="fast", vl_peso_carga_bruta="3")] * 3 + [dict(id_carga=10, id_atracacao="8", natureza_carga=None, vl_peso_carga_bruta="3")]
+    found = {r.localidade: (r.berthings, r.mean_berthed, r.adjusted_berthed) for r in cargo_adjusted_locality_times(base, feed_rows(spark, CARGO, rows)).collect()}
+    assert found == {"A": (4, 7.75, 7.0), "B": (2, 5.5, 7.0), "C": (1, 4.0, 4.0)}
+
+
 # -- forecast
 
 def test_forecast_beats_last_year(spark, data_root):

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from portlake.operators import analytics, audit, quality, queues, trade
+from portlake.operators import analytics, audit, installations, localities, quality, queues, trade
 from portlake.plans import jobs, merging
 from portlake.sources import tables
 from tests.conftest import duck_over
@@ -37,6 +37,8 @@ CASES = {
     "fact_load_audit": audit.FACT_LOAD_AUDIT_SQL,
     "port_queue_by_day": queues.PORT_QUEUE_BY_DAY_SQL,
     "trade_lane_balance": trade.TRADE_LANE_BALANCE_SQL,
+    "installation_registry": installations.INSTALLATION_REGISTRY_SQL,
+    "cargo_adjusted_locality_times": localities.CARGO_ADJUSTED_LOCALITY_TIMES_SQL,
 }
 
 
