@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portlake.operators import analytics, audit, forecast, installations, localities, quality, queues, sketches, trade, vessels
 from portlake.operators import facts as fact_ops
-from portlake.plans import merging, pipelines, reports
+from portlake.plans import merging, pipelines, reports, revisions
 from portlake.plans.lake import lake_for, landed_table
 from portlake.plans.sinks import scan_parquet, scan_parquet_partitioned, sink_parquet, sink_parquet_partitioned
 from portlake.schemas import (
@@ -420,3 +420,8 @@ def cargo_adjusted_locality_times(spark: SparkSession, tables_dir: str) -> DataF
     """Hours at berth per locality and year, also as if all localities handled the same kinds of cargo."""
     base = reports.report_base(build_berthing_fact(spark, tables_dir))
     return localities.cargo_adjusted_locality_times(base, raw_feed(spark, tables_dir, CARGO))
+
+
+def locality_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly locality report as of each yearly file, with the changes between them."""
+    return revisions.locality_report_revisions(raw_feed(spark, tables_dir, BERTHINGS), raw_feed(spark, tables_dir, BERTHING_TIMES))

@@ -7,6 +7,8 @@ others. Merging the same files again finds nothing new and writes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,12 @@ CURRENT_SCHEMA = T.StructType([*berthing_fact_schema().fields, T.StructField("ar
 KEY = "id_atracacao"
 
 
-def _newest(rows: DataFrame, feed: Feed, *first: Column) -> DataFrame:
-    """Of each call's rows the greatest by file, then by ``first``, then column by column; text by code point, null lowest."""
+def newest(rows: DataFrame, feed: Feed, *first: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Of each call's rows (and each value of the columns ``by``) the greatest by file, then by ``first``, then column by column; text by code point, null lowest."""
     columns = feed.landed_names()
     order = F.struct(F.col("arquivo").alias("file"), *(c.alias(f"first{i}") for i, c in enumerate(first)), F.struct(*columns).alias("row"))
-    best = rows.groupBy(KEY).agg(F.max(order).alias("best"), F.count("*").alias("versions"))
-    return best.select(*(F.col(f"best.row.{c}").alias(c) for c in columns), "versions")
+    best = rows.groupBy(KEY, *by).agg(F.max(order).alias("best"), F.count("*").alias("versions"))
+    return best.select(*(F.col(f"best.row.{c}").alias(c) for c in columns), "versions", *by)
 
 
 def current_berthings(berthings: DataFrame, times: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def current_berthings(berthings: DataFrame, times: DataFrame) -> DataFrame:
     Adds the chosen row's ``arquivo`` and ``versions``, the call's distinct rows. Rows are taken whole: a null in the
     newest version isn't filled from an older one.
     """
-    calls = type_feed(_newest(berthings, BERTHINGS, parse_instant("data_desatracacao")), BERTHINGS)
-    durations = type_feed(_newest(times, BERTHING_TIMES), BERTHING_TIMES).select(KEY, *(F.col(a).alias(b) for a, b in DURATIONS))
+    calls = type_feed(newest(berthings, BERTHINGS, parse_instant("data_desatracacao")), BERTHINGS)
+    durations = type_feed(newest(times, BERTHING_TIMES), BERTHING_TIMES).select(KEY, *(F.col(a).alias(b) for a, b in DURATIONS))
     return project_berthing_fact(calls.join(durations, KEY, "left"), ("arquivo", "versions"))
 
 

@@ -14,6 +14,7 @@ from portlake.operators.installations import installation_registry
 from portlake.operators.localities import cargo_adjusted_locality_times
 from portlake.plans import jobs
 from portlake.plans.merging import CurrentBerthings
+from portlake.plans.revisions import locality_report_revisions
 from portlake.schemas import BERTHING_TIMES, BERTHINGS, CARGO, CONTAINER_ITEMS
 from portlake.sources.tables import type_feed
 from tests.conftest import duck_over
@@ -57,6 +58,19 @@ def test_newer_versions_replace_older_ones(spark, scratch_dir):
     assert merged(store.merge(late, feed_rows(spark, BERTHING_TIMES, [time(4, 2020, "9"), time(4, 2022, "2")]))) == expected
 
 
+def test_report_revisions(spark):
+    start = dict(data_inicio_operacao="05/03/2021 00:00:00")
+    calls = feed_rows(spark, BERTHINGS, [
+        call(1, 2021, **start), call(1, 2021, **start), call(2, 2022, **start), call(3, 2022, **start), call(3, 2023, sguf="CE", **start), call(4, 2020),
+        dict(call(5, 2021, **start), arquivo="x2021.txt"), call(6, 2024)])
+    # The durations of call 1 are corrected by a file later than one that only has durations.
+    waits = feed_rows(spark, BERTHING_TIMES, [time(1, 2021, "2"), time(1, 2023, "4"), time(2, 2019, "6"), time(9, 2021, "9")])
+    found = {(r.edition, r.localidade): (r.ano, r.mes, r.numero_atracacoes, r.tempo_espera_medio, r.change) for r in locality_report_revisions(calls, waits).collect()}
+    assert found == {
+        (2021, "Brasil"): (2021, 3, 1, 2.0, None), (2022, "Brasil"): (2021, 3, 3, 4.0, 2), (2023, "Brasil"): (2021, 3, 2, 5.0, -1),
+        (2023, "Cear\u00e1"): (2021, 3, 1, None, None), (2024, "Brasil"): (2021, 3, 2, 5.0, 0), (2024, "Cear\u00e1"): (2021, 3, 1, None, 0)}
+
+
 def test_merging_again_writes_nothing(spark, data_root, scratch_dir):
     feeds = [jobs.raw_feed(spark, os.path.join(data_root, "sf0.001"), f) for f in (BERTHINGS, BERTHING_TIMES)]
     whole = CurrentBerthings(spark, f"{scratch_dir}/whole").merge(*feeds)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from portlake.operators import analytics, audit, installations, localities, quality, queues, trade
-from portlake.plans import jobs, merging
+from portlake.plans import jobs, merging, revisions
 from portlake.sources import tables
 from tests.conftest import duck_over
 from tests.helpers import assert_same_rows
@@ -38,6 +38,7 @@ CASES = {
     "port_queue_by_day": queues.PORT_QUEUE_BY_DAY_SQL,
     "trade_lane_balance": trade.TRADE_LANE_BALANCE_SQL,
     "installation_registry": installations.INSTALLATION_REGISTRY_SQL,
+    "locality_report_revisions": revisions.LOCALITY_REPORT_REVISIONS_SQL,
     "cargo_adjusted_locality_times": localities.CARGO_ADJUSTED_LOCALITY_TIMES_SQL,
 }
 
