@@ -43,7 +43,7 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
     return prefixes.join(rules.select("key", item.alias("item")), "key").groupBy("inner").agg(F.sort_array(F.collect_list("item")).alias("stack")).withColumnRenamed("inner", "key")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", sections: int = 32) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", sections: int | None = None) -> DataFrame:
     """All rows and columns of `pages`, with host, path, rule and verdict for their url.
 
     `rules` has host, path (from its `/`) and verdict (allow or block). A rule covers its host and all subdomains where the
@@ -51,9 +51,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", secti
     and the verdict is `default`. A null url, or one without `://`, has an empty host and path.
     Columns of these names are replaced; repeated URLs are judged once.
 
-    URLs are dealt over `sections` by a hash, so a host with most of them is swept by
-    several tasks; each section gets all rules.
+    URLs are dealt over `sections` by a hash, by default as many as the session has shuffle partitions, so a host with most of
+    them is swept by several tasks. Each section gets all rules: take fewer where the rules outweigh a section's URLs.
     """
+    sections = sections or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = pages.withColumns({"host": url_host("url"), "path": url_path("url")}).drop("rule", "verdict")
     urls = parts.select("host", "path").distinct().withColumn("labels", F.split("host", r"\."))
     levels = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda i: F.slice("labels", i, F.size("labels")))
