@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import analytics, audit, forecast, installations, localities, quality, queues, sketches, trade, vessels
+from portlake.operators import analytics, audit, berths, forecast, installations, localities, quality, queues, sketches, trade, vessels, waits
 from portlake.operators import facts as fact_ops
-from portlake.plans import merging, pipelines, reports, revisions
+from portlake.plans import merging, pipelines, reports, revisions, star
 from portlake.plans.lake import lake_for, landed_table
 from portlake.plans.sinks import scan_parquet, scan_parquet_partitioned, sink_parquet, sink_parquet_partitioned
 from portlake.schemas import (
+    BERTHING_FACT_TABLE,
     BERTHING_TIMES,
     BERTHINGS,
     CARGO,
+    CARGO_FACT_TABLE,
     CONTAINER_ITEMS,
     PERIOD_COLUMNS,
     berthing_fact_schema,
@@ -425,3 +427,24 @@ def cargo_adjusted_locality_times(spark: SparkSession, tables_dir: str) -> DataF
 def locality_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly locality report as of each yearly file, with the changes between them."""
     return revisions.locality_report_revisions(raw_feed(spark, tables_dir, BERTHINGS), raw_feed(spark, tables_dir, BERTHING_TIMES))
+
+
+def bi_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store both facts, then a star schema of them; how each fact uses its dimensions."""
+    lake = lake_for(spark, tables_dir, "star")
+    pipelines.refresh_facts(
+        spark, berthings(spark, tables_dir), berthing_times(spark, tables_dir), cargo(spark, tables_dir), container_items(spark, tables_dir), lake)
+    return star.StarSchema(spark, lake.zone("star")).store({
+        BERTHING_FACT_TABLE: scan_parquet(spark, lake.berthing_fact, berthing_fact_schema()),
+        CARGO_FACT_TABLE: scan_parquet_partitioned(spark, lake.cargo_fact, cargo_fact_schema()),
+    })
+
+
+def extra_berth_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting per port, replayed with its berths and with one more."""
+    return berths.extra_berth_simulation(merging.newest_berthings(raw_feed(spark, tables_dir, BERTHINGS)))
+
+
+def arrival_wait_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waits of the calls arriving in 2023 beside those to expect on arrival."""
+    return waits.arrival_wait_estimate(merging.newest_berthings(raw_feed(spark, tables_dir, BERTHINGS)))

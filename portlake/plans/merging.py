@@ -31,13 +31,18 @@ def newest(rows: DataFrame, feed: Feed, *first: Column, by: Sequence[str] = ())
     return best.select(*(F.col(f"best.row.{c}").alias(c) for c in columns), "versions", *by)
 
 
+def newest_berthings(berthings: DataFrame) -> DataFrame:
+    """Each call once, typed, in its newest version."""
+    return type_feed(newest(berthings, BERTHINGS, parse_instant("data_desatracacao")), BERTHINGS)
+
+
 def current_berthings(berthings: DataFrame, times: DataFrame) -> DataFrame:
     """Each call once, in its newest version with its newest durations, from distinct raw rows of both feeds.
 
     Adds the chosen row's ``arquivo`` and ``versions``, the call's distinct rows. Rows are taken whole: a null in the
     newest version isn't filled from an older one.
     """
-    calls = type_feed(newest(berthings, BERTHINGS, parse_instant("data_desatracacao")), BERTHINGS)
+    calls = newest_berthings(berthings)
     durations = type_feed(newest(times, BERTHING_TIMES), BERTHING_TIMES).select(KEY, *(F.col(a).alias(b) for a, b in DURATIONS))
     return project_berthing_fact(calls.join(durations, KEY, "left"), ("arquivo", "versions"))
 
