@@ -415,12 +415,12 @@ def container_throughput_by_port_month(typed_cargo: DataFrame, fact: DataFrame)
     """Containers and TEU per port, operation month and container state (full or empty alike).
 
     Every cargo row with a container state counts, empty containers included; the state is kept as
-    written. Each distinct cargo key counts once per group with its largest TEU there; item rows
-    only repeat a cargo inside its group, so they are not joined.
+    written. Each distinct cargo key counts once per group, with its largest quantity (one where none is given) and TEU
+    there; item rows only repeat a cargo inside its group, so they are not joined.
     """
     rows = left_join_null_spread(
         typed_cargo.where(F.col("conteiner_estado").isNotNull())
-        .select("id_carga", "id_atracacao", "conteiner_estado", "teu"),
+        .select("id_carga", "id_atracacao", "conteiner_estado", "qt_carga", "teu"),
         berthing_periods(fact),
         "id_atracacao",
         spread=["id_carga"],
@@ -428,17 +428,17 @@ def container_throughput_by_port_month(typed_cargo: DataFrame, fact: DataFrame)
     per_cargo = rows.groupBy(
         "porto_atracacao", F.col("ano_data_inicio_operacao").alias("ano"),
         F.col("mes_data_inicio_operacao").alias("mes"), "conteiner_estado", "id_carga",
-    ).agg(F.max("teu").alias("teu"))
+    ).agg(F.coalesce(F.max("qt_carga"), F.lit(1)).alias("quantity"), F.max("teu").alias("teu"))
     return per_cargo.groupBy("porto_atracacao", "ano", "mes", "conteiner_estado").agg(
-        F.count("id_carga").alias("containers"), _sum("teu").alias("teu"))
+        F.sum("quantity").cast("long").alias("containers"), _sum("teu").alias("teu"))
 
 
 CONTAINER_THROUGHPUT_BY_PORT_MONTH_SQL = _over_cargo_fact("""
 , per AS (
   SELECT porto_atracacao, ano_data_inicio_operacao AS ano, mes_data_inicio_operacao AS mes, conteiner_estado,
-         id_carga, max(teu) AS t
+         id_carga, coalesce(max(qt_carga), 1) AS n, max(teu) AS t
   FROM cf WHERE conteiner_estado IS NOT NULL GROUP BY 1, 2, 3, 4, 5)
-SELECT porto_atracacao, ano, mes, conteiner_estado, count(id_carga) AS containers,
+SELECT porto_atracacao, ano, mes, conteiner_estado, CAST(trunc(sum(n)) AS BIGINT) AS containers,
        CAST(sum(t) AS DECIMAL(38,6)) AS teu
 FROM per GROUP BY 1, 2, 3, 4
 """)

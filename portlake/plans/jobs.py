@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import analytics, audit, berths, forecast, installations, localities, quality, queues, sketches, trade, vessels, waits
+from portlake.operators import analytics, audit, berths, forecast, installations, localities, quality, queues, sketches, trade, travel, vessels, waits
 from portlake.operators import facts as fact_ops
 from portlake.plans import merging, pipelines, reports, revisions, star
 from portlake.plans.lake import lake_for, landed_table
@@ -432,12 +432,11 @@ def locality_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame
 def bi_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store both facts, then a star schema of them; how each fact uses its dimensions."""
     lake = lake_for(spark, tables_dir, "star")
-    pipelines.refresh_facts(
-        spark, berthings(spark, tables_dir), berthing_times(spark, tables_dir), cargo(spark, tables_dir), container_items(spark, tables_dir), lake)
-    return star.StarSchema(spark, lake.zone("star")).store({
-        BERTHING_FACT_TABLE: scan_parquet(spark, lake.berthing_fact, berthing_fact_schema()),
-        CARGO_FACT_TABLE: scan_parquet_partitioned(spark, lake.cargo_fact, cargo_fact_schema()),
-    })
+    sink_parquet(build_berthing_fact(spark, tables_dir), lake.berthing_fact)
+    berthing = scan_parquet(spark, lake.berthing_fact, berthing_fact_schema())
+    sink_parquet(fact_ops.cargo_fact(cargo(spark, tables_dir), berthing, container_items(spark, tables_dir)), lake.cargo_fact)
+    stored = scan_parquet(spark, lake.cargo_fact, cargo_fact_schema())
+    return star.StarSchema(spark, lake.zone("star")).store({BERTHING_FACT_TABLE: berthing, CARGO_FACT_TABLE: stored})
 
 
 def extra_berth_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,3 +447,8 @@ def extra_berth_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_wait_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waits of the calls arriving in 2023 beside those to expect on arrival."""
     return waits.arrival_wait_estimate(merging.newest_berthings(raw_feed(spark, tables_dir, BERTHINGS)))
+
+
+def port_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voyages and hours at sea between each two ports."""
+    return travel.port_pair_travel_times(merging.newest_berthings(raw_feed(spark, tables_dir, BERTHINGS)))

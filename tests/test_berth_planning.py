@@ -9,6 +9,7 @@ import pytest
 
 from portlake.operators.berths import extra_berth_simulation
 from portlake.operators.facts import berthing_fact, cargo_fact
+from portlake.operators.travel import port_pair_travel_times
 from portlake.operators.waits import arrival_wait_estimate
 from portlake.plans import jobs, star
 from portlake.plans.merging import newest_berthings
@@ -149,3 +150,16 @@ def test_star_schema_gives_back_the_facts(spark, data_root, scratch_dir, tables)
     schema.store({table: fact.limit(0) for table, fact in facts.items()})
     assert {tuple(r)[2:] for r in schema.usage().collect()} == {(0, 0, 0)}
     assert schema.dimension("porto").count() == 1
+
+
+# -- voyages
+
+def test_hours_between_ports(spark):
+    def stop(i, port, arrived, left):
+        return (i, port, "9", hours(arrived), hours(arrived + 5), left and hours(left))
+
+    rows = [stop(1, "A", 0, 10), stop(2, "B", 30, 40), stop(3, "B", 45, 50), stop(4, "A", 60, 70), stop(5, "B", 110, None), stop(6, "A", 130, 140), stop(7, "B", 133, 150)]
+    fields = CALL.replace("id_berco", "numero_imo")
+    # From A to B: 20, 40 and, arriving before leaving A, no hours; B to B is no voyage, and call 5 never left B.
+    found = {tuple(r) for r in port_pair_travel_times(spark.createDataFrame(rows, fields)).collect()}
+    assert found == {("A", "B", 2, 20.0, 30.0, 30.0), ("B", "A", 1, 10.0, 10.0, 10.0)}

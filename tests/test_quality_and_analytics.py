@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from portlake.operators import analytics, audit, installations, localities, quality, queues, trade
+from portlake.operators import analytics, audit, installations, localities, quality, queues, trade, travel
 from portlake.plans import jobs, merging, revisions
 from portlake.sources import tables
 from tests.conftest import duck_over
@@ -40,6 +40,7 @@ CASES = {
     "installation_registry": installations.INSTALLATION_REGISTRY_SQL,
     "locality_report_revisions": revisions.LOCALITY_REPORT_REVISIONS_SQL,
     "cargo_adjusted_locality_times": localities.CARGO_ADJUSTED_LOCALITY_TIMES_SQL,
+    "port_pair_travel_times": travel.PORT_PAIR_TRAVEL_TIMES_SQL,
 }
 
 
