@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portlake.functions.packed import with_packed_text
 from portlake.functions.parsing import format_instant
 from portlake.functions.rules import effective_commodity, net_weight, operation_period
 from portlake.operators.joins import left_join_null_spread
 from portlake.schemas import (
     BERTHING_FACT_COLUMNS,
+    CARGO,
     CARGO_FACT_COLUMNS,
     DURATIONS,
     INSTANTS,
@@ -29,6 +31,8 @@ from portlake.schemas import (
 
 DEFAULT_FIRST_YEAR = 2021
 DEFAULT_LAST_YEAR = 2023
+# Cargo labels that the joins only carry: all text but what the rules look at.
+CARGO_LABELS = frozenset(CARGO.landed_names()) - {"cd_mercadoria", "conteiner_estado"}
 
 
 def filter_year_range(df: DataFrame, first: int = DEFAULT_FIRST_YEAR, last: int = DEFAULT_LAST_YEAR,
@@ -81,17 +85,16 @@ def berthing_periods(fact: DataFrame) -> DataFrame:
 
 def join_cargo_berthing(cargo: DataFrame, fact: DataFrame) -> DataFrame:
     """Attach period, port and state of the matching berthing-fact rows; cargo is never dropped."""
-    return left_join_null_spread(cargo, berthing_periods(fact), "id_atracacao", spread=["id_carga"])
+    periods = berthing_periods(fact)
+    return with_packed_text(
+        cargo, CARGO_LABELS, lambda rows: left_join_null_spread(rows, periods, "id_atracacao", spread=["id_carga"]))
 
 
 def join_cargo_items(cargo: DataFrame, items: DataFrame) -> DataFrame:
     """One row per container item with the same ``id_carga``; cargo without items kept once."""
-    return left_join_null_spread(
-        cargo,
-        items.select("id_carga", "cd_mercadoria_conteinerizada", "vl_peso_carga_conteinerizada"),
-        "id_carga",
-        spread=["id_atracacao", "cd_mercadoria", "vl_peso_carga_bruta"],
-    )
+    details = items.select("id_carga", "cd_mercadoria_conteinerizada", "vl_peso_carga_conteinerizada")
+    spread = ["id_atracacao", "cd_mercadoria", "vl_peso_carga_bruta"]
+    return with_packed_text(cargo, CARGO_LABELS, lambda rows: left_join_null_spread(rows, details, "id_carga", spread))
 
 
 def project_cargo_fact(joined: DataFrame, legacy_names: bool = False) -> DataFrame:
@@ -119,9 +122,11 @@ def cargo_fact(
     """``carga_fato`` from typed cargo, the berthing fact and typed container items.
 
     A cargo row takes the period of its berthing, then gives one row per item. Both joins have an exchange on either side,
-    so AQE can split a hot berthing and a hot cargo key.
+    so AQE can split a hot berthing and a hot cargo key. The cargo's labels pass both joins as one text.
     """
-    return project_cargo_fact(join_cargo_items(join_cargo_berthing(cargo, fact), items), legacy_names)
+    joined = with_packed_text(
+        cargo.drop("arquivo"), CARGO_LABELS, lambda rows: join_cargo_items(join_cargo_berthing(rows, fact), items))
+    return project_cargo_fact(joined, legacy_names)
 
 
 def _berthing_fact_sql() -> str:
