@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from portlake.functions.packed import text_columns, with_packed_text
+
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
@@ -16,6 +18,13 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows sent to few writers for each partition and sorted for them; text travels packed."""
+    return with_packed_text(
+        df, set(text_columns(df)) - set(partition_cols),
+        lambda rows: rows.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols))
+
+
 def sink_parquet_partitioned(
     df: DataFrame,
     path: str,
@@ -29,7 +38,7 @@ def sink_parquet_partitioned(
     several tasks.
     """
     (
-        df.hint("rebalance", *partition_cols)
+        rebalanced(df, partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("parquet.block.size", block_size)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from portlake.functions.packed import with_packed_text
-from portlake.plans import jobs
+from portlake.plans import jobs, sinks
 from tests.test_skew import FORCED, write_skewed_tables
 
 
@@ -46,3 +46,8 @@ def test_cargo_labels_are_shuffled_as_one_value(spark, tmp_path, no_broadcast):
     folder = write_skewed_tables(str(tmp_path))
     fact = jobs.build_cargo_fact(spark, folder)
     assert 0 < max(exchange_widths(fact)) < 20 < len(fact.columns)
+
+
+def test_rows_for_partitions_are_shuffled_packed(spark, tmp_path):
+    rows = jobs.cargo(spark, write_skewed_tables(str(tmp_path))).selectExpr("*", "2021 AS ano", "1 AS mes")
+    assert 0 < max(exchange_widths(sinks.rebalanced(rows, ["ano", "mes"]))) < 12 < len(rows.columns)
