@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from portlake.operators import facts as fact_ops
 from portlake.plans.reports import report_base
+from portlake.plans.sinks import rebalanced
 from portlake.schemas import (
     BERTHING_FACT_COLUMNS,
     BERTHING_TIMES,
@@ -77,7 +78,7 @@ def read_stream(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace the partitions present in ``df``, each written by one task (AQE may split big ones)."""
     (
-        df.hint("rebalance", *cols)
+        rebalanced(df, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -85,13 +86,16 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
-def _read_landed(spark: SparkSession, path: str, feed: Feed, buckets: list[int]) -> DataFrame:
+def _read_state(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     schema = feed.landed_schema().add(BUCKET, T.IntegerType()).add(BATCH, T.LongType())
     try:
-        df = spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema).drop(BUCKET, BATCH)
-    return df.where(F.col(BUCKET).isin(buckets)).drop(BUCKET, BATCH)
+        return spark.createDataFrame([], schema)
+
+
+def _read_landed(spark: SparkSession, path: str, feed: Feed, buckets: list[int]) -> DataFrame:
+    return _read_state(spark, path, feed).where(F.col(BUCKET).isin(buckets)).drop(BUCKET, BATCH)
 
 
 @dataclass(frozen=True)
@@ -123,21 +127,17 @@ class BucketedStream:
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Land the batch and rebuild its buckets. It is read once for each feed, not kept: a first batch may hold years of rows."""
         spark = batch.sparkSession
-        keyed = batch.select("*", bucket_of("__key", self.buckets).alias(BUCKET), F.lit(batch_id).alias(BATCH))
-        keyed.persist()
-        try:
-            self._process(spark, keyed)
-        finally:
-            keyed.unpersist()
-
-    def _process(self, spark: SparkSession, keyed: DataFrame) -> None:
+        touched = set()
         for feed, tag in ((self.left, "l"), (self.right, "r")):
-            rows = keyed.where(F.col("__feed") == tag).select(f"__{tag}.*", BUCKET, BATCH)
+            rows = batch.where(F.col("__feed") == tag).select(
+                f"__{tag}.*", bucket_of("__key", self.buckets).alias(BUCKET), F.lit(batch_id).cast("long").alias(BATCH))
             _overwrite_partitions(rows, self.landed(feed), [BUCKET, BATCH])
-        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+            landed = _read_state(spark, self.landed(feed), feed).where(F.col(BATCH) == batch_id)
+            touched |= {r[0] for r in landed.select(BUCKET).distinct().collect()}
         if touched:
-            self._rebuild(spark, touched)
+            self._rebuild(spark, sorted(touched))
 
     def _rebuild(self, spark: SparkSession, touched: list[int]) -> None:
         left = type_feed(_read_landed(spark, self.landed(self.left), self.left, touched), self.left)

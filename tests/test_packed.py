@@ -6,6 +6,7 @@ import pytest
 
 from portlake.functions.packed import with_packed_text
 from portlake.plans import jobs, sinks
+from portlake.streaming import facts as streaming
 from tests.test_skew import FORCED, write_skewed_tables
 
 
@@ -51,3 +52,18 @@ def test_cargo_labels_are_shuffled_as_one_value(spark, tmp_path, no_broadcast):
 def test_rows_for_partitions_are_shuffled_packed(spark, tmp_path):
     rows = jobs.cargo(spark, write_skewed_tables(str(tmp_path))).selectExpr("*", "2021 AS ano", "1 AS mes")
     assert 0 < max(exchange_widths(sinks.rebalanced(rows, ["ano", "mes"]))) < 12 < len(rows.columns)
+
+
+def test_a_batch_of_the_stream_is_not_kept_in_memory(spark, tmp_path):
+    folder, kept = write_skewed_tables(str(tmp_path / "in")), []
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stream = streaming.cargo_fact_stream(jobs.build_berthing_fact(spark, folder), str(tmp_path / "state"), str(tmp_path / "sink"))
+
+    def build(cargo, items):
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size() - before)
+        return stream.build(cargo, items)
+
+    watched = streaming.BucketedStream(**{**vars(stream), "build": build})
+    watched.run(spark, f"{folder}/carga.parquet", f"{folder}/carga_conteinerizada.parquet", str(tmp_path / "checkpoint"))
+    assert kept == [0]
+    assert streaming.read_cargo_fact_sink(spark, str(tmp_path / "sink")).count() == jobs.build_cargo_fact(spark, folder).count()
