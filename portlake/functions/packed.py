@@ -1,4 +1,4 @@
-"""Text columns carried through a shuffle as one value.
+"""Many columns of a row as one value: text packed for a shuffle, and digests that tell whole rows apart.
 
 Spark's rows take eight bytes or more for every column, and text is padded to a multiple of eight. A row with many short
 labels takes about half the memory, shuffle and spill when its labels travel as one text.
@@ -28,6 +28,16 @@ def _decoded(value: Column) -> Column:
     return F.replace(text, F.lit(_ESCAPE_CODE), F.lit(_ESCAPE))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row of numbers and text: the same for rows that are equal in every column, nulls equal to nulls.
+
+    Grouping on it moves 32 bytes for each row in place of the row.
+    """
+    # With their lengths, values cannot run into each other.
+    values = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in (F.col(n).cast("string") for n in df.columns)]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portlake.functions.packed import row_digest
 from portlake.functions.parsing import is_present, parse_instant, parse_key
 from portlake.operators.facts import berthing_periods
 from portlake.operators.joins import filter_join, left_join_null_spread
@@ -48,14 +49,14 @@ def invalid_values_quarantine(raws: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """Distinct full rows occurring twice or more, with their copy count.
 
-    Rows are grouped on their full content (nulls equal nulls). Copies are combined in each task before the
-    shuffle, so a row copied very many times never concentrates in one task.
+    Rows are grouped on a digest of their full content (nulls equal nulls), so whole rows are not shuffled. Copies are
+    combined in each task before the shuffle, so a row copied very many times never concentrates in one task.
     """
     return (
-        raw.groupBy(*raw.columns).count()
-        .where(F.col("count") >= 2)
-        .select(F.lit(table_name).alias("table_name"), F.col(raw.columns[0]).cast("bigint").alias("row_key"),
-                F.col("count").alias("copies"))
+        raw.select(F.col(raw.columns[0]).cast("bigint").alias("row_key"), row_digest(raw).alias("row"))
+        .groupBy("row_key", "row").agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+        .select(F.lit(table_name).alias("table_name"), "row_key", "copies")
     )
 
 

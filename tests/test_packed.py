@@ -5,6 +5,7 @@ import re
 import pytest
 
 from portlake.functions.packed import with_packed_text
+from portlake.operators import quality
 from portlake.plans import jobs, sinks
 from portlake.streaming import facts as streaming
 from tests.test_skew import FORCED, write_skewed_tables
@@ -67,3 +68,9 @@ def test_a_batch_of_the_stream_is_not_kept_in_memory(spark, tmp_path):
     watched.run(spark, f"{folder}/carga.parquet", f"{folder}/carga_conteinerizada.parquet", str(tmp_path / "checkpoint"))
     assert kept == [0]
     assert streaming.read_cargo_fact_sink(spark, str(tmp_path / "sink")).count() == jobs.build_cargo_fact(spark, folder).count()
+
+
+def test_values_do_not_run_into_each_other(spark):
+    rows = [(1, "ab", "c"), (1, "a", "bc"), (1, None, ""), (1, "", None), (1, "-", None), (1, None, "-"), (2, None, "x"), (2, None, "x")]
+    df = spark.createDataFrame(rows, "k long, a string, b string")
+    assert [tuple(r) for r in quality.duplicate_rows(df, "t").collect()] == [("t", 2, 2)]
