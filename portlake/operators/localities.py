@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portlake.functions.packed import row_digest
 from portlake.functions.parsing import KEY_RULE_SQL, NUMBER_RULE_SQL, parse_key, parse_number, rule_sql
 from portlake.operators.facts import BERTHING_FACT_SQL
 
 
 def main_cargo_kinds(cargo: DataFrame) -> DataFrame:
     """The nature of cargo with the greatest gross weight in each berthing, from raw cargo rows; repeated rows count once."""
-    known = cargo.where("natureza_carga is not null").withColumn("_key", parse_key("id_atracacao")).where("_key is not null").distinct()
     weight = F.coalesce(parse_number("vl_peso_carga_bruta"), F.lit(0))
-    totals = known.groupBy(F.col("_key").alias("id_atracacao"), "natureza_carga").agg(F.sum(weight).alias("weight"))
+    known = cargo.where("natureza_carga is not null").select(
+        parse_key("id_atracacao").alias("id_atracacao"), "natureza_carga", weight.alias("weight"), row_digest(cargo).alias("row"))
+    once = known.where("id_atracacao is not null").distinct()
+    totals = once.groupBy("id_atracacao", "natureza_carga").agg(F.sum("weight").alias("weight"))
     return totals.groupBy("id_atracacao").agg(F.min(F.struct(-F.col("weight"), "natureza_carga"))["natureza_carga"].alias("kind"))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from portlake.functions.packed import with_packed_text
-from portlake.operators import quality
+from portlake.operators import localities, quality
 from portlake.plans import jobs, sinks
 from portlake.streaming import facts as streaming
 from tests.test_skew import FORCED, write_skewed_tables
@@ -74,3 +74,10 @@ def test_values_do_not_run_into_each_other(spark):
     rows = [(1, "ab", "c"), (1, "a", "bc"), (1, None, ""), (1, "", None), (1, "-", None), (1, None, "-"), (2, None, "x"), (2, None, "x")]
     df = spark.createDataFrame(rows, "k long, a string, b string")
     assert [tuple(r) for r in quality.duplicate_rows(df, "t").collect()] == [("t", 2, 2)]
+
+
+def test_only_digests_of_rows_are_shuffled(spark, tmp_path):
+    folder = write_skewed_tables(str(tmp_path))
+    cargo = jobs.raw_feed(spark, folder, jobs.CARGO)
+    for df in (quality.duplicate_rows(cargo, "carga"), localities.main_cargo_kinds(cargo)):
+        assert 0 < max(exchange_widths(df)) < 6
