@@ -1,31 +1,42 @@
 """Many columns of a row as one value: text packed for a shuffle, and digests that tell whole rows apart.
 
 Spark's rows take eight bytes or more for every column, and text is padded to a multiple of eight. A row with many short
-labels takes about half the memory, shuffle and spill when its labels travel as one text.
+labels takes about half the memory, shuffle and spill when its labels travel as one text. Labels whose few values are known
+(see :func:`with_common_values`) travel as a few bits each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PACKED = "__packed"
+_PACKED, _CODES, _UNKNOWN = "__packed", "__codes", "__unknown"
 _SEPARATOR, _ESCAPE = "\x1f", "\x1b"
 # What the escape character, the separator and null are written as.
 _ESCAPE_CODE, _SEPARATOR_CODE, _NULL_CODE = (_ESCAPE + c for c in "012")
+#: Where a column's metadata names its common values.
+COMMON_VALUES = "common_values"
+#: Columns with more values than this have no codes.
+MOST_VALUES = 63
 
 
-def _encoded(name: str) -> Column:
-    escaped = F.replace(F.col(name), F.lit(_ESCAPE), F.lit(_ESCAPE_CODE))
-    return F.coalesce(F.replace(escaped, F.lit(_SEPARATOR), F.lit(_SEPARATOR_CODE)), F.lit(_NULL_CODE))
+def _joined(names: Sequence[str]) -> Column:
+    """The text of several columns as one."""
+    # One function for all columns keeps the generated code small enough for the JVM to compile.
+    escaped = F.transform(F.array(*names), lambda v: F.replace(F.replace(v, F.lit(_ESCAPE), F.lit(_ESCAPE_CODE)), F.lit(_SEPARATOR), F.lit(_SEPARATOR_CODE)))
+    return F.array_join(escaped, _SEPARATOR, _NULL_CODE)
 
 
-def _decoded(value: Column) -> Column:
-    text = F.replace(F.nullif(value, F.lit(_NULL_CODE)), F.lit(_SEPARATOR_CODE), F.lit(_SEPARATOR))
-    return F.replace(text, F.lit(_ESCAPE_CODE), F.lit(_ESCAPE))
+def _parts(text: Column) -> Column:
+    """The values that `_joined` made one."""
+    def decoded(v: Column) -> Column:
+        return F.when(v != _NULL_CODE, F.replace(F.replace(v, F.lit(_SEPARATOR_CODE), F.lit(_SEPARATOR)), F.lit(_ESCAPE_CODE), F.lit(_ESCAPE)))
+
+    return F.transform(F.split(text, _SEPARATOR, -1), decoded)
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -42,6 +53,46 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
+def with_common_values(df: DataFrame, names: Collection[str]) -> DataFrame:
+    """``df`` with the values of its text columns ``names`` noted in their metadata, where they are few.
+
+    This reads the columns once. The note only makes rows smaller where they are packed: values it lacks stay as they are.
+    """
+    names = [n for n in text_columns(df) if n in names]
+    # A sketch of bounded size for each column, also for one with many values.
+    found = df.agg(*[F.expr(f"approx_top_k(`{n}`, {MOST_VALUES + 2}, 1000)").alias(n) for n in names]).first()
+    values = {n: sorted(v.item for v in found[n] or [] if v.item is not None) for n in names}
+    few = {n: v for n, v in values.items() if 0 < len(v) <= MOST_VALUES}
+    return df.select(*[F.col(n).alias(n, metadata={COMMON_VALUES: few[n]}) if n in few else F.col(n) for n in df.columns])
+
+
+def without_common_values(df: DataFrame) -> DataFrame:
+    """``df`` without these notes, for readers that compare schemas."""
+    noted = [f.name for f in df.schema.fields if COMMON_VALUES in f.metadata]
+    return reduce(lambda rows, n: rows.withMetadata(n, {}), noted, df)
+
+
+def _common_values(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The noted values of as many columns as have room in one number."""
+    noted = {n: df.schema[n].metadata.get(COMMON_VALUES) for n in names}
+    chosen, bits = {}, 0
+    for n, values in sorted((item for item in noted.items() if item[1]), key=lambda item: len(item[1])):
+        bits += len(values).bit_length()
+        if bits < 64:
+            chosen[n] = values
+    return chosen
+
+
+def _codes(values: Mapping[str, Sequence[str]]) -> Column:
+    """One number for the columns' places among their values (null after the last); null if a value is not among them."""
+    parts, shift = [], 0
+    for n, known in values.items():
+        place = F.nullif(F.array_position(F.lit(list(known)), F.col(n)), F.lit(0)) - 1
+        parts.append(F.shiftleft(F.when(F.col(n).isNull(), F.lit(len(known)).cast("long")).otherwise(place), shift))
+        shift += len(known).bit_length()
+    return reduce(Column.bitwiseOR, parts)
+
+
 def with_packed_text(df: DataFrame, names: Collection[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``step(df)``, for a step that keeps the text columns ``names`` but does not look at them.
 
@@ -52,8 +103,21 @@ def with_packed_text(df: DataFrame, names: Collection[str], step: Callable[[Data
     if len(packed) < 2:
         return step(df)
     rest = [n for n in df.columns if n not in packed]
-    done = step(df.select(*rest, F.concat_ws(_SEPARATOR, *map(_encoded, packed)).alias(_PACKED)))
-    values = F.split(_PACKED, _SEPARATOR, -1)
-    back = {n: _decoded(values[i]).alias(n) for i, n in enumerate(packed)}
-    added = [n for n in done.columns if n not in rest and n != _PACKED]
+    known = _common_values(df, packed)
+    written = [n for n in packed if n not in known]
+    moved = [_joined(written).alias(_PACKED)] if written else []
+    if known:
+        # A row with a value that has no code carries the text of all these columns.
+        codes = _codes(known)
+        moved += [codes.alias(_CODES), F.when(codes.isNull(), F.array(*known)).alias(_UNKNOWN)]
+    done = step(df.select(*rest, *moved))
+    parts, shift = _parts(F.col(_PACKED)), 0
+    back = {n: F.get(parts, F.lit(i)).alias(n) for i, n in enumerate(written)}
+    for i, (n, common) in enumerate(known.items()):
+        width = len(common).bit_length()
+        place = F.shiftright(_CODES, shift).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
+        value = F.when(F.col(_CODES).isNull(), F.get(_UNKNOWN, F.lit(i))).otherwise(F.get(F.lit(list(common)), place))
+        back[n] = value.alias(n, metadata={COMMON_VALUES: list(common)})
+        shift += width
+    added = [n for n in done.columns if n not in rest and n not in (_PACKED, _CODES, _UNKNOWN)]
     return done.select(*[back.get(n, F.col(n)) for n in (*df.columns, *added)])

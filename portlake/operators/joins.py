@@ -33,8 +33,9 @@ def left_join_null_spread(
     """
     right_key = right_key or key
     k = F.col(key)
+    # The join key stands for the key, which would take its room in the shuffle a second time.
     l2 = left.select(
-        "*",
+        *[F.col(c) for c in left.columns if c != key],
         k.isNull().alias(_NULL_FLAG),
         F.coalesce(k, F.xxhash64(*[F.col(c) for c in spread])).alias(_JOIN_KEY),
     )
@@ -46,7 +47,8 @@ def left_join_null_spread(
         F.col(right_key).isNull().alias(_NULL_FLAG), F.col(right_key).alias(_JOIN_KEY), *payload
     )
     joined = l2.join(r2, [_NULL_FLAG, _JOIN_KEY], "left")
-    return joined.select(*[l2[c] for c in left.columns], *[r2[c] for c in payload])
+    same = F.when(~l2[_NULL_FLAG], l2[_JOIN_KEY]).cast(left.schema[key].dataType).alias(key)
+    return joined.select(*[same if c == key else l2[c] for c in left.columns], *[r2[c] for c in payload])
 
 
 def filter_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:

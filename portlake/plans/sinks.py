@@ -19,10 +19,15 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 
 
 def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """Rows sent to few writers for each partition and sorted for them; text travels packed."""
-    return with_packed_text(
-        df, set(text_columns(df)) - set(partition_cols),
-        lambda rows: rows.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols))
+    """Rows sent to few writers for each partition and sorted for them; text travels packed.
+
+    Rows of a partition with equal labels are put next to each other, which makes the files smaller.
+    """
+    def step(rows: DataFrame) -> DataFrame:
+        labels = [n for n in rows.columns if n not in df.columns]
+        return rows.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols, *labels)
+
+    return with_packed_text(df, set(text_columns(df)) - set(partition_cols), step)
 
 
 def sink_parquet_partitioned(

@@ -70,7 +70,7 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored cargo fact; rows per partition folder, the null period included."""
     path = _lake(spark, tables_dir).cargo_fact
-    write_partitioned_fact(jobs.build_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
+    write_partitioned_fact(jobs.labelled_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
     stored = spark.read.parquet(path)
     return stored.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -78,7 +78,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored cargo fact with year and month recovered from folder names, in published column order."""
     path = _lake(spark, tables_dir).cargo_fact
-    write_partitioned_fact(jobs.build_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
+    write_partitioned_fact(jobs.labelled_cargo_fact(spark, tables_dir), path, PERIOD_COLUMNS)
     return read_partitioned_fact(spark, path, cargo_fact_schema())
 
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from portlake.functions.packed import with_packed_text
-from portlake.operators import localities, quality
+from portlake.functions.packed import with_common_values, with_packed_text, without_common_values
+from portlake.operators import facts, localities, quality
 from portlake.plans import jobs, sinks
 from portlake.streaming import facts as streaming
 from tests.test_skew import FORCED, write_skewed_tables
@@ -44,6 +44,38 @@ def test_packed_text_comes_back_exactly(spark):
     assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == [(*r, r[0] + 1) for r in rows]
 
 
+def test_common_values_travel_as_one_number(spark):
+    """Made-up labels; some rows have values that were not noted, and one column has too many to note."""
+    labels = [None, "", "a", "b\x1fc", "\x1b2", "Ceará"]
+    rows = [(i, a, b, str(i), None) for i, (a, b) in enumerate((a, b) for a in labels for b in labels for _ in range(3))]
+    schema = "k int, a string, b string, many string, none string"
+    noted = with_common_values(spark.createDataFrame(rows, schema), {"a", "b", "many", "none"})
+    known = {f.name: f.metadata.get("common_values") for f in noted.schema.fields}
+    assert known == {"k": None, "a": sorted(labels[1:]), "b": sorted(labels[1:]), "many": None, "none": None}
+    assert without_common_values(noted).schema == spark.createDataFrame(rows, schema).schema
+    later = [(1000, "new", "a", "x", None), (1001, None, "\x1f new \x1b", None, "y"), (1002, None, None, None, None)]
+    both = spark.createDataFrame(rows + later, schema).to(noted.schema)
+    both = both.select(*[both[n].alias(n, metadata=noted.schema[n].metadata) for n in both.columns])
+    seen = []
+
+    def step(packed):
+        seen.append(packed)
+        return packed.repartition(3, "k")
+
+    out = with_packed_text(both, {"a", "b", "many", "none"}, step)
+    assert sorted(map(tuple, out.collect())) == sorted(rows + later)
+    assert {r.k for r in seen[0].where("__codes IS NULL").collect()} == {1000, 1001}
+    assert out.schema["a"].metadata == noted.schema["a"].metadata
+
+
+def test_cargo_fact_moves_labels_as_codes(spark, tmp_path, no_broadcast):
+    folder = write_skewed_tables(str(tmp_path))
+    cargo = with_common_values(jobs.cargo(spark, folder).selectExpr("* EXCEPT (sentido)", "if(id_carga % 2 = 0, 'in', 'out') AS sentido"), {"sentido"})
+    fact = facts.cargo_fact(cargo, jobs.build_berthing_fact(spark, folder), jobs.container_items(spark, folder))
+    assert fact.schema["sentido"].metadata["common_values"] == ["in", "out"]
+    assert "__codes" in sinks.rebalanced(fact, ["ano_data_inicio_operacao"])._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cargo_labels_are_shuffled_as_one_value(spark, tmp_path, no_broadcast):
     folder = write_skewed_tables(str(tmp_path))
     fact = jobs.build_cargo_fact(spark, folder)
