@@ -86,13 +86,24 @@ def _joined(table: pa.Array, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
 
 def _counted(*keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct rows of `keys`, sorted, with the sum of their `times`."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    at = np.flatnonzero(new)
-    return *(k[at] for k in keys), np.add.reduceat(times[order], at) if len(at) else times[:0]
+    if not len(times):
+        return *keys, times
+    # One number for a row sorts several times faster than its columns.
+    row = keys[0]
+    for k in keys[1:]:
+        row = row * (k.max() + 1) + k
+    order = np.argsort(row)
+    row = row[order]
+    at = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+    return *(k[order[at]] for k in keys), np.add.reduceat(times[order], at)
+
+
+def _groups(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The group of each token that ends at `ends`: how many of these places before it are also among `others`."""
+    marked = np.zeros(max(ends[-1], others[-1]) + 1 if len(ends) and len(others) else 1, bool)
+    marked[others] = True
+    shared = marked[ends]
+    return np.cumsum(shared) - shared
 
 
 class Aligned:
@@ -104,9 +115,8 @@ class Aligned:
         self.a, self.b = (np.concatenate([t[side] for t in tokens] or none) for side in (0, 1))
         self.n_a, self.n_b = (np.array([len(t[side]) for t in tokens], np.int64) for side in (0, 1))
         ends_a, ends_b = np.cumsum(vocabulary.lengths_a[self.a]), np.cumsum(vocabulary.lengths_b[self.b])
-        shared = np.intersect1d(ends_a, ends_b)
-        self.group_a, self.group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        self.size_a, self.size_b = (np.bincount(g, minlength=len(shared)) for g in (self.group_a, self.group_b))
+        self.group_a, self.group_b = _groups(ends_a, ends_b), _groups(ends_b, ends_a)
+        self.size_a, self.size_b = np.bincount(self.group_a), np.bincount(self.group_b)
         # Where each text's groups begin, and the last one's end: every text ends with a group.
         self.bounds = np.concatenate([[0], self.group_a[np.cumsum(self.n_a) - 1] + 1]) if tokens else np.zeros(1, np.int64)
         self.text_of_group = np.repeat(np.arange(self.texts), np.diff(self.bounds))

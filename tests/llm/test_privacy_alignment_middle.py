@@ -6,7 +6,9 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,17 @@ def test_alignment(spark, texts):
         assert r.count_sum == sum(n * counts[p] for p, n in pairs.items())
 
 
+def test_groups_are_found_without_sorting(monkeypatch):
+    """Made-up ends of tokens: both sides end at 3, 4 and 9."""
+    for name in ("intersect1d", "searchsorted", "lexsort"):
+        monkeypatch.delattr(np, name)
+    a, b = np.array([1, 3, 4, 9]), np.array([3, 4, 6, 8, 9])
+    vocabulary = SimpleNamespace(lengths_a=np.diff(a, prepend=0), lengths_b=np.diff(b, prepend=0))
+    found = alignment.Aligned(vocabulary, [(np.arange(4), np.arange(5))])
+    assert found.group_a.tolist() == [0, 0, 1, 2] and found.group_b.tolist() == [0, 1, 2, 2, 2]
+    assert found.links().tolist() == [2 + 1 + 3]
+
+
 # -- personal data
 
 PATTERNS = {
