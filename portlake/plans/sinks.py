@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portlake.functions.packed import text_columns, with_packed_text
+from portlake.functions.packed import text_columns, with_packed_text, without_common_values
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 
@@ -43,7 +43,7 @@ def sink_parquet_partitioned(
     several tasks.
     """
     (
-        rebalanced(df, partition_cols)
+        without_common_values(rebalanced(df, partition_cols))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("parquet.block.size", block_size)

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from portlake.functions.packed import with_common_values, with_packed_text, without_common_values
+from portlake.functions.packed import text_columns, with_common_values, with_packed_text, without_common_values
 from portlake.operators import facts, localities, quality
 from portlake.plans import jobs, sinks
 from portlake.streaming import facts as streaming
@@ -68,6 +69,43 @@ def test_common_values_travel_as_one_number(spark):
     assert out.schema["a"].metadata == noted.schema["a"].metadata
 
 
+def test_hundreds_of_values_travel_as_numbers(spark):
+    """Made-up places and groups; one row has a place that was not noted."""
+    rows = [(i, f"BR{i % 700:03d}", None if i % 7 == 0 else f"é{i % 450}", f"{i % 900:04d}", f"g{i % 600}", f"h{i % 800}", f"j{i % 650}", f"k{i % 850}") for i in range(2000)]
+    names = list("abcdefg")
+    noted = with_common_values(spark.createDataFrame(rows, "k int, " + ", ".join(f"{n} string" for n in names)), names, most=1000)
+    assert all(len(noted.schema[n].metadata["common_values"]) >= 450 for n in names)
+    strange = noted.select("k", F.when(F.col("k") == 5, "new").otherwise(F.col("a")).alias("a", metadata=noted.schema["a"].metadata), *names[1:])
+    seen = []
+
+    def step(packed):
+        seen.append(packed)
+        return packed.repartition(3, "k")
+
+    out = with_packed_text(strange, set(names), step)
+    assert sorted(map(tuple, out.collect())) == [(k, "new" if k == 5 else a, *rest) for k, a, *rest in rows]
+    assert dict(seen[0].dtypes) == {"k": "int", "__codes": "bigint", "__codes1": "bigint", "__unknown": "array<string>"}
+    assert [r.k for r in seen[0].where("__unknown IS NOT NULL").collect()] == [5]
+
+
+@pytest.fixture()
+def many_places(monkeypatch):
+    """Made-up cargo labels: every place among more than a short list would hold."""
+    plain = jobs.cargo
+
+    def cargo(spark, folder):
+        rows = plain(spark, folder)
+        return rows.withColumns({n: F.concat(F.lit(n), F.col("id_carga") % 300) for n in text_columns(rows) if n in facts.CARGO_LABELS})
+
+    monkeypatch.setattr(jobs, "cargo", cargo)
+
+
+def test_places_of_cargo_travel_as_codes(spark, tmp_path, no_broadcast, many_places):
+    fact = jobs.labelled_cargo_fact(spark, write_skewed_tables(str(tmp_path)))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "__codes" in plan and "__packed" not in plan
+
+
 def test_cargo_fact_moves_labels_as_codes(spark, tmp_path, no_broadcast):
     folder = write_skewed_tables(str(tmp_path))
     cargo = with_common_values(jobs.cargo(spark, folder).selectExpr("* EXCEPT (sentido)", "if(id_carga % 2 = 0, 'in', 'out') AS sentido"), {"sentido"})
