@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portlake.functions.packed import text_columns, with_common_values, with_packed_text, without_common_values
 from portlake.operators import facts, localities, quality
-from portlake.plans import jobs, sinks
+from portlake.plans import jobs, sinks, star
 from portlake.streaming import facts as streaming
 from tests.test_skew import FORCED, write_skewed_tables
 
@@ -106,6 +106,15 @@ def test_places_of_cargo_travel_as_codes(spark, tmp_path, no_broadcast, many_pla
     assert "__codes" in plan and "__packed" not in plan
 
 
+def test_star_schema_moves_stored_labels_as_codes(spark, tmp_path, monkeypatch, many_places):
+    folder, seen = write_skewed_tables(str(tmp_path)), {}
+    monkeypatch.setattr(star.StarSchema, "store", lambda self, found: seen.update(found))
+    jobs.bi_star_schema(spark, folder)
+    stored = seen["carga_fato"]
+    assert len(stored.schema["origem"].metadata["common_values"]) == 300
+    assert not any(f.metadata for f in spark.read.parquet(*stored.inputFiles()).schema.fields)
+
+
 def test_cargo_fact_moves_labels_as_codes(spark, tmp_path, no_broadcast):
     folder = write_skewed_tables(str(tmp_path))
     cargo = with_common_values(jobs.cargo(spark, folder).selectExpr("* EXCEPT (sentido)", "if(id_carga % 2 = 0, 'in', 'out') AS sentido"), {"sentido"})
