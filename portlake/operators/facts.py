@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from portlake.functions.packed import with_packed_text
 from portlake.functions.parsing import format_instant
 from portlake.functions.rules import effective_commodity, net_weight, operation_period
-from portlake.operators.joins import left_join_null_spread
+from portlake.operators.joins import left_join_null_spread, possible_matches
 from portlake.schemas import (
     BERTHING_FACT_COLUMNS,
     CARGO,
@@ -129,6 +129,22 @@ def cargo_fact(
     return project_cargo_fact(joined, legacy_names)
 
 
+def whole_cargo_fact(cargo: DataFrame, fact: DataFrame, items: DataFrame, legacy_names: bool = False) -> DataFrame:
+    """The rows of :func:`cargo_fact`, for jobs that want all columns of stored feeds.
+
+    Most cargo has no items and much of it no berthing of the fact's years. Such rows are not moved for the join that would
+    add nothing to them. The feeds are read several times for that, which costs less than moving whole rows.
+    """
+    with_items, others = possible_matches(cargo.drop("arquivo"), items.select("id_carga"))
+    # Without repeats, the keys of the fact follow from the berthings alone.
+    placed, alone = possible_matches(others, fact.select("id_atracacao").distinct())
+    joined = with_packed_text(
+        with_items, CARGO_LABELS, lambda rows: join_cargo_items(join_cargo_berthing(rows, fact), items))
+    for part in (join_cargo_berthing(placed, fact), alone):
+        joined = joined.unionByName(part, allowMissingColumns=True)
+    return project_cargo_fact(joined, legacy_names)
+
+
 def _berthing_fact_sql() -> str:
     from portlake.functions.parsing import INSTANT_RULE_SQL, NUMBER_RULE_SQL, rule_sql
 

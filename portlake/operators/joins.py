@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _NULL_FLAG = "__null_key"
 _JOIN_KEY = "__join_key"
+_MAP, _BITS = "__map", "__bits"
+# A bitmap of Spark's has 2^15 bits. All bitmaps of a join together take at most 64 MB.
+_MAP_SHIFT, _MOST_BITS = 15, 2**29
 
 
 def left_join_null_spread(
@@ -46,9 +49,32 @@ def left_join_null_spread(
     r2 = right.where(F.col(right_key).isNotNull()).select(
         F.col(right_key).isNull().alias(_NULL_FLAG), F.col(right_key).alias(_JOIN_KEY), *payload
     )
-    joined = l2.join(r2, [_NULL_FLAG, _JOIN_KEY], "left")
-    same = F.when(~l2[_NULL_FLAG], l2[_JOIN_KEY]).cast(left.schema[key].dataType).alias(key)
-    return joined.select(*[same if c == key else l2[c] for c in left.columns], *[r2[c] for c in payload])
+    # Sides are told apart by name: both may come from the same feed.
+    joined = l2.alias("l").join(r2.alias("r"), [_NULL_FLAG, _JOIN_KEY], "left")
+    same = F.when(~F.col(f"l.{_NULL_FLAG}"), F.col(f"l.{_JOIN_KEY}")).cast(left.schema[key].dataType).alias(key)
+    return joined.select(*[same if c == key else F.col(f"l.`{c}`") for c in left.columns], *[F.col(f"r.`{c}`") for c in payload])
+
+
+def possible_matches(left: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``left`` in two parts: rows that may have a match on the one column of ``keys``, and rows that have none.
+
+    Only the first part needs to move for a left outer join. Each key sets one bit, by its hash, in bitmaps that every task
+    gets; rows whose bit is not set have no match, and about one in twenty of the others without a match has its bit set.
+    ``left`` is read once for each part, so it must give the same rows both times.
+    """
+    (key,) = keys.columns
+    keys = keys.select(F.col(key).cast(left.schema[key].dataType)).where(F.col(key).isNotNull())
+    bits = min(max(16 * keys.count(), 2**_MAP_SHIFT), _MOST_BITS)
+    bit = F.pmod(F.xxhash64(key), F.lit(bits))
+    number, place = F.shiftright(bit, _MAP_SHIFT), bit.bitwiseAND(F.lit(2**_MAP_SHIFT - 1))
+    # Moved before they are grouped, keys take less room than one set of bitmaps from each task.
+    maps = keys.select(number.alias(_MAP), place.alias(_BITS)).repartition(_MAP).groupBy(_MAP).agg(F.bitmap_construct_agg(_BITS).alias(_BITS))
+    # As numbers of eight bytes, since Spark copies a binary value whole to look at one byte. Their first byte is the highest.
+    words = F.transform(F.sequence(F.lit(0), F.lit(2**_MAP_SHIFT // 64 - 1)), lambda i: F.conv(F.hex(F.substring(_BITS, 8 * i + 1, F.lit(8))), 16, -10).cast("long"))
+    maps = maps.select(_MAP, words.alias(_BITS))
+    word, shift = F.shiftright(place, 6).cast("int"), place.bitwiseAND(F.lit(63)).bitwiseXOR(F.lit(56)).cast("int")
+    is_set = F.col(key).isNotNull() & (number == F.col(_MAP)) & (F.getbit(F.get(_BITS, word), shift) == 1)
+    return left.join(F.broadcast(maps), is_set, "left_semi"), left.join(F.broadcast(maps), is_set, "left_anti")
 
 
 def filter_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:

@@ -8,8 +8,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from portlake.operators import analytics, quality
+from portlake.operators import analytics, facts, joins, quality
 from portlake.operators.facts import CARGO_FACT_SQL
 from portlake.plans import jobs
 from portlake.plans.tuning import cluster_settings
@@ -85,6 +86,34 @@ def test_cargo_fact_hot_key_is_split(spark, skewed_dir, forced_skew):
     assert_same_rows(rows, duck_over(skewed_dir).execute(CARGO_FACT_SQL).fetchall())
 
 
+def test_rows_without_a_match_stay_out_of_the_join(spark):
+    """Made-up keys: nulls, repeats, negative numbers and a share without a match."""
+    rows = spark.range(-2000, 20000).selectExpr("if(id % 10 = 0, null, id) AS k", "id AS v")
+    keys = spark.range(-2000, 60000, 7).selectExpr("explode(array_repeat(cast(id AS int), 1 + cast(id % 2 = 0 AS int))) AS k")
+    possible, others = joins.possible_matches(rows, keys)
+    matching = {r.v for r in rows.join(keys, "k", "left_semi").collect()}
+    moved, kept = ([r.v for r in part.collect()] for part in (possible, others))
+    assert sorted(moved + kept) == list(range(-2000, 20000))
+    assert matching <= set(moved) and len(moved) < len(matching) + 0.1 * len(kept)
+    assert [part.count() for part in joins.possible_matches(rows, keys.limit(0))] == [0, 22000]
+
+
+def test_cargo_fact_moves_only_rows_with_a_berthing_or_items(spark, skewed_dir, forced_skew, monkeypatch):
+    seen, join = [], facts.left_join_null_spread
+
+    def watched(left, right, key, spread):
+        seen.append((key, left.count(), left.where(F.col(key).isNull()).count()))
+        return join(left, right, key, spread)
+
+    fact = jobs.build_berthing_fact(spark, skewed_dir)
+    monkeypatch.setattr(facts, "left_join_null_spread", watched)
+    rows = facts.whole_cargo_fact(jobs.cargo(spark, skewed_dir), fact, jobs.container_items(spark, skewed_dir)).collect()
+    assert_same_rows(rows, duck_over(skewed_dir).execute(CARGO_FACT_SQL).fetchall())
+    # 1,500 of the 8,000 rows have items, or 3,500 with the repeats of the first.
+    assert max(n for key, n, _ in seen if key == "id_carga") < 4000
+    assert min(nulls for key, _, nulls in seen if key == "id_atracacao") == 0
+
+
 @pytest.mark.parametrize("name,sql", [
     ("orphan_references", quality.ORPHAN_REFERENCES_SQL),
     ("feed_duplicates", quality.FEED_DUPLICATES_SQL),
